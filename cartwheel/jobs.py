@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans import categories as cat
 from cartwheel.plans import customers as cust
+from cartwheel.plans import nightly
 from cartwheel.plans import products as prod
 from cartwheel.plans import sales as sal
 from cartwheel.plans import validation as val
@@ -206,6 +207,12 @@ def rfm_scores(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     return scores.select("customer_id", "recency_score", "frequency_score", "monetary_score")
 
 
+def rfm_scores_approx(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    scores = cust.rfm_scores_approx(cust.rfm_metrics(shop.customers, shop.sales, as_of))
+    return scores.select("customer_id", "recency_score", "frequency_score", "monetary_score")
+
+
 def _rfm_report(spark, folder, name, best_is_high, as_of):
     shop = Shop.read(spark, folder)
     df = cust.rfm_segmentation(shop.customers, shop.sales, as_of, best_is_high)
@@ -381,3 +388,12 @@ def category_subtree_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return cat.category_subtree_revenue(shop.hierarchy, shop.products, shop.sales)
 
 
+
+
+# ---------------------------------------------------------------- nightly run
+
+
+def nightly_analytics_run(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
+    """Load, validate and write the eight reports for ``folder``; resumable per as-of date."""
+    root = _out(spark, folder, f"nightly/{as_of}")
+    return nightly.nightly_analytics_run(spark, folder, root, as_of)

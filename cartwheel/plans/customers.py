@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import months_since
 from cartwheel.functions.money import MONEY, exact_ratio, round_money, rounded_sqrt_of_ratio
+from cartwheel.operators.approx_tiles import approx_tiles
 from cartwheel.operators.joins import broadcast_if_bounded
 from cartwheel.operators.ordering import add_rank, add_tiles
 from cartwheel.operators.sequences import keyed_sequence
@@ -212,6 +213,17 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, best_is_high: bool = False) -
     return out
 
 
+def rfm_scores_approx(metrics: DataFrame, tiles: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """RFM tiles (inverted scale, like :func:`rfm_scores`) from approximate quantile boundaries.
+
+    No global sort: a few aggregations locate each tile boundary. Scores never decrease
+    along each sort order and differ from the exact ones only next to a boundary.
+    """
+    out = approx_tiles(metrics, "days_since_last_order", "customer_id", tiles, "recency_score", False, accuracy)
+    out = approx_tiles(out, "frequency", "customer_id", tiles, "frequency_score", True, accuracy)
+    return approx_tiles(out, "monetary", "customer_id", tiles, "monetary_score", True, accuracy)
+
+
 def rfm_label(r: Column, f: Column, m: Column) -> Column:
     """Segment label of three 1-to-5 scores; the first matching rule wins."""
     expr = None

@@ -241,17 +241,33 @@ def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
     return per_order_cat.join(c, "customer_id", "inner").withColumn("order_month", year_month("order_date"))
 
 
-def _grouped_report(grouped, distinct_orders, distinct_customers, flags: bool = True) -> DataFrame:
-    return grouped.agg(
+def _with_sentinel(cube_in: DataFrame) -> DataFrame:
+    """Add one row that belongs to no order, so the grand total exists even without lines.
+
+    Its keys are null and its measures are null, so every aggregate skips it; cells it
+    creates alone (no real order) are removed after grouping, except the grand total.
+    """
+    spark = cube_in.sparkSession
+    sentinel = spark.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in cube_in.schema.fields]
+    )
+    return cube_in.unionByName(sentinel)
+
+
+def _grouped_report(grouped, distinct_orders, distinct_customers) -> DataFrame:
+    g = grouped.agg(
         distinct_orders.alias("total_orders"),
         distinct_customers.alias("unique_customers"),
         F.sum("units").cast("long").alias("total_units_sold"),
         F.sum("rev").alias("_rev"),
         F.sum("nrev").alias("_nrev"),
+        F.count("order_id").alias("_real"),
         F.grouping("category").cast("int").alias("category_grouping"),
         F.grouping("country").cast("int").alias("country_grouping"),
         F.grouping("order_month").cast("int").alias("month_grouping"),
     )
+    grand_total = (F.col("category_grouping") + F.col("country_grouping") + F.col("month_grouping")) == 3
+    return g.where((F.col("_real") > 0) | grand_total)
 
 
 def _label(df: DataFrame, orders_type: str = "long") -> DataFrame:
@@ -270,52 +286,26 @@ def _label(df: DataFrame, orders_type: str = "long") -> DataFrame:
     )
 
 
-def _empty_grand_total(cube_in: DataFrame, orders_type: str = "long") -> DataFrame:
-    """The grand-total row for input without lines (a grouping-set aggregate returns none)."""
-    g = cube_in.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.lit(0).alias("total_orders"),
-        F.lit(0).alias("unique_customers"),
-        F.sum("units").cast("long").alias("total_units_sold"),
-        F.sum("rev").alias("_rev"),
-        F.sum("nrev").alias("_nrev"),
-    ).where(F.col("_rows") == 0)
-    g = g.select(
-        F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("string").alias("country"),
-        F.lit(None).cast("string").alias("order_month"),
-        "total_orders",
-        "unique_customers",
-        "total_units_sold",
-        "_rev",
-        "_nrev",
-        F.lit(1).alias("category_grouping"),
-        F.lit(1).alias("country_grouping"),
-        F.lit(1).alias("month_grouping"),
-    )
-    return _label(g, orders_type)
-
-
 def sales_cube(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales by category, country and month with all eight grouping sets and grouping flags."""
-    cube_in = _cube_input(customers, products, sales)
+    cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
         F.count_distinct("order_id"),
         F.count_distinct("customer_id"),
     )
-    return _label(g).unionByName(_empty_grand_total(cube_in))
+    return _label(g)
 
 
 def sales_rollup(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales along the hierarchy category > country > month, with its four subtotal levels."""
-    cube_in = _cube_input(customers, products, sales)
+    cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.rollup("category", "country", "order_month"),
         F.count_distinct("order_id"),
         F.count_distinct("customer_id"),
     )
-    return _label(g).unionByName(_empty_grand_total(cube_in))
+    return _label(g)
 
 
 # Log2 of the HLL sketch size: relative standard error about 0.8%.
@@ -332,13 +322,13 @@ def sales_cube_approx(customers: DataFrame, products: DataFrame, sales: DataFram
     Sketches are ordinary (mergeable) aggregates, so the cube needs no distinct-count
     rewrite; sums and means stay exact.
     """
-    cube_in = _cube_input(customers, products, sales)
+    cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
         _hll_count("order_id"),
         _hll_count("customer_id"),
     )
-    return _label(g, "double").unionByName(_empty_grand_total(cube_in, "double"))
+    return _label(g, "double")
 
 
 def daily_unique_customers_approx(sales: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@
   a re-sent order never costs more than one row per map task.
 * Clean lines: order lines with exact repeats counted once and every ``order_item_id``
   that has two different rows set aside. One aggregate keyed by ``order_item_id``
-  computes the smallest and greatest whole row; they are equal exactly when all rows
-  of the key are copies.
+  checks, per column, that the smallest and greatest value agree and that the column
+  is null in all rows or in none: together that holds exactly when all rows of the key
+  are copies. Every line column is fixed-width, so this runs as a hash aggregate with
+  map-side partial aggregation (a struct-valued min/max would force a sort).
 * Sales lines: clean lines of current orders whose status is exactly ``Completed``,
   with their net revenue.
 """
@@ -37,27 +39,30 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 def _line_versions(order_items: DataFrame) -> DataFrame:
     rest = [c for c in LINE_COLUMNS if c != "order_item_id"]
-    return order_items.groupBy("order_item_id").agg(
-        F.min(F.struct(*rest)).alias("lo"),
-        F.max(F.struct(*rest)).alias("hi"),
-    )
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in rest:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+    v = order_items.groupBy("order_item_id").agg(*aggs)
+    same = F.lit(True)
+    for c in rest:
+        n = F.col(f"_n_{c}")
+        same = same & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) & ((n == 0) | (n == F.col("_rows")))
+    return v.withColumn("_same", same)
 
 
 def clean_lines(order_items: DataFrame) -> DataFrame:
     """One row per ``order_item_id`` whose rows are all copies of one row; values unchanged."""
     rest = [c for c in LINE_COLUMNS if c != "order_item_id"]
     v = _line_versions(order_items)
-    return v.where(F.col("order_item_id").isNotNull() & F.col("lo").eqNullSafe(F.col("hi"))).select(
-        "order_item_id", *[F.col(f"lo.{c}").alias(c) for c in rest]
+    return v.where(F.col("order_item_id").isNotNull() & F.col("_same")).select(
+        "order_item_id", *[F.col(f"_lo_{c}").alias(c) for c in rest]
     )
 
 
 def conflicting_line_keys(order_items: DataFrame) -> DataFrame:
     """Keys (null included) whose rows are not all copies; their rows are quarantined."""
     v = _line_versions(order_items)
-    return v.where(F.col("order_item_id").isNull() | ~F.col("lo").eqNullSafe(F.col("hi"))).select(
-        "order_item_id"
-    )
+    return v.where(F.col("order_item_id").isNull() | ~F.col("_same")).select("order_item_id")
 
 
 def completed_orders(orders: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """DuckDB statements that restate what each report returns, used to check the Spark jobs.
 
-Each ``<report>.sql`` file reads the raw tables by their names (``customers``,
-``shop_orders``, ``order_items``, ...) and returns the report's rows. They are plain
-SQL written from the reports' definitions, independent of the Spark code.
+Each ``<report>.sql`` file beside the report modules reads the raw tables by their
+names (``customers``, ``shop_orders``, ``order_items``, ...) and returns the report's
+rows. They are plain SQL written from the reports' definitions, independent of the
+Spark code; ``_canonical.sql`` holds the shared current-orders, clean-lines and
+sales-lines definitions that every statement starts from.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import jobs
-from cartwheel import sql as statements
+from cartwheel.plans import statements
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 NAMES = sorted(statements.all_statements())

@@ -50,9 +50,10 @@ def merge_batches(spark: SparkSession, arriving: DataFrame, state: str) -> None:
         groups.setdefault((d.year, d.month), []).append(d)
     for (year, month), group in sorted(groups.items()):
         lo, hi = group[0], group[-1] + dt.timedelta(days=1)
+        # Day bounds as wall-clock literals: loaded_at has no time zone, so neither do they.
         rows = arriving.where(
-            (F.col("loaded_at") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
-            & (F.col("loaded_at") < F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
+            (F.col("loaded_at") >= F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz"))
+            & (F.col("loaded_at") < F.lit(f"{hi.isoformat()} 00:00:00").cast("timestamp_ntz"))
         ).withColumn("batch_month", F.lit(f"{year:04d}-{month:02d}"))
         (
             rows.write.mode("overwrite")

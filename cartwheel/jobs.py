@@ -257,7 +257,7 @@ def next_purchase_prediction(spark: SparkSession, folder: str, as_of=DATA_AS_OF)
 
 
 def customer_360(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
-    shop = Shop.read(spark, folder)
+    shop = Shop.read(spark, folder).with_materialised_sales(_out(spark, folder, "customer_360_sales_lines"))
     clv = cust.customer_lifetime_value(shop.customers, shop.sales)
     seg = cust.rfm_segmentation(shop.customers, shop.sales, as_of)
     pred = cust.next_purchase_prediction(shop.customers, shop.orders, as_of)

@@ -89,6 +89,9 @@ def nightly_analytics_run(spark: SparkSession, folder: str, root: str, as_of) ->
     run("column_limit_violations", lambda: write_table(val.column_limit_violations(raw), path("column_limit_violations")))
 
     loaded = {table: spark.read.parquet(path(table)) for table in _TABLE_OF_LOAD.values()}
+    # The sales lines (clean lines of completed orders) feed five reports: join them once.
+    run("sales_lines", lambda: write_table(Shop.from_frames(spark, **loaded).sales, path("sales_lines")))
+    loaded["sales"] = spark.read.parquet(path("sales_lines"))
     shop = Shop.from_frames(spark, **loaded)
     reports: dict[str, Callable[[], DataFrame]] = {
         "customer_lifetime_value": lambda: cust.customer_lifetime_value(shop.customers, shop.sales),

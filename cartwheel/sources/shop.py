@@ -70,4 +70,20 @@ class Shop:
     @cached_property
     def sales(self) -> DataFrame:
         """Clean lines of completed current orders, with net revenue."""
+        if "sales" in self.frames:
+            return self.frames["sales"]
         return canonical.sales_lines(self.lines, self.orders)
+
+    def with_materialised_sales(self, path: str) -> "Shop":
+        """A copy whose sales lines are written to ``path`` once and read from there.
+
+        Worth it when several reports read the sales lines: the deduplication and the
+        lines-to-orders join then run once instead of once per report.
+        """
+        from cartwheel.sources.tables import write_table
+
+        frames = dict(self.frames)
+        frames.update(customers=self.customers, products=self.products, category_hierarchy=self.hierarchy,
+                      orders=self.orders, lines=self.lines)
+        frames["sales"] = write_table(self.sales, path)
+        return Shop(self.spark, self.folder, frames)

@@ -185,3 +185,19 @@ def test_nightly_run_is_repeatable(spark):
     second = {r.job_name: r.rows for r in jobs.nightly_analytics_run(spark, folder).collect()}
     assert first == second and len(first) == 16
     assert first["customer_lifetime_value"] == jobs.customer_lifetime_value(spark, folder).count()
+
+
+def test_customer_360_equals_its_three_reports(spark):
+    folder = data_dir("odd")
+    clv = {r.customer_id: r for r in jobs.customer_lifetime_value(spark, folder).collect()}
+    seg = {r.customer_id: r for r in jobs.rfm_segmentation(spark, folder).collect()}
+    pred = {r.customer_id: r for r in jobs.next_purchase_prediction(spark, folder).collect()}
+    got = {r.customer_id: tuple(r) for r in jobs.customer_360(spark, folder).collect()}
+    want = {}
+    for cid, c in clv.items():
+        p = pred.get(cid)
+        want[cid] = (
+            cid, c.lifetime_value, c.clv_rank, seg[cid].rfm_calculated_segment, seg[cid].rfm_total_score,
+            p.customer_status if p else None, p.predicted_next_order_date if p else None,
+        )
+    assert got == want

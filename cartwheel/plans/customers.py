@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import months_since
 from cartwheel.functions.money import MONEY, exact_ratio, round_money, rounded_sqrt_of_ratio
 from cartwheel.operators.approx_tiles import approx_tiles
-from cartwheel.operators.joins import broadcast_if_bounded
 from cartwheel.operators.ordering import add_rank, add_tiles
 from cartwheel.operators.sequences import keyed_sequence
 from cartwheel.sources.canonical import completed_orders
@@ -146,8 +145,9 @@ def cohort_active_customers(orders: DataFrame) -> DataFrame:
     active = cohort_activity(orders).groupBy("cohort_month", "months_since_cohort").agg(
         F.count_distinct("customer_id").alias("active_customers")
     )
-    # One row per calendar month that has a cohort: bounded by the span of the data.
-    sizes = broadcast_if_bounded(cohort_sizes(orders))
+    # One row per calendar month that has a cohort: bounded by the calendar span, not by
+    # order volume, so it is broadcast without a counting pass over the orders.
+    sizes = F.broadcast(cohort_sizes(orders))
     return active.join(sizes, "cohort_month", "inner").select(
         "cohort_month", "months_since_cohort", "active_customers", "cohort_size"
     )

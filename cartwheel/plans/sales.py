@@ -56,22 +56,33 @@ def _mean_of_rows(value: str, frame) -> F.Column:
     return exact_ratio(F.sum(value).over(frame), F.count(value).over(frame), 2)
 
 
-def daily_moving_metrics(daily: DataFrame, short: int = 7, long: int = 30, lag: int = 7) -> DataFrame:
-    """Row-based moving means, lagged revenue and month-to-date revenue per sales day.
+def _with_moving_metrics(daily: DataFrame, short: int, long: int, lag: int) -> DataFrame:
+    """Add row-based moving means, lagged revenue and month-to-date revenue to the daily rows.
 
-    Frames count rows (days that had sales), not calendar days.
+    One row per sales day: the unpartitioned windows here run over a table bounded by
+    the calendar span.
     """
     w = Window.orderBy("order_date")
     month = Window.partitionBy(F.trunc("order_date", "month")).orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return daily.select(
-        "order_date",
-        "daily_revenue",
-        _mean_of_rows("daily_revenue", w.rowsBetween(-(short - 1), 0)).alias("moving_avg_7day"),
-        _mean_of_rows("daily_revenue", w.rowsBetween(-(long - 1), 0)).alias("moving_avg_30day"),
-        F.lag("daily_revenue", lag).over(w).alias("revenue_7_rows_ago"),
-        F.sum("daily_revenue").over(month).cast(MONEY).alias("month_running_total"),
+    return daily.withColumns(
+        {
+            "moving_avg_7day": _mean_of_rows("daily_revenue", w.rowsBetween(-(short - 1), 0)),
+            "moving_avg_30day": _mean_of_rows("daily_revenue", w.rowsBetween(-(long - 1), 0)),
+            "revenue_7_rows_ago": F.lag("daily_revenue", lag).over(w),
+            "month_running_total": F.sum("daily_revenue").over(month).cast(MONEY),
+        }
+    )
+
+
+def daily_moving_metrics(daily: DataFrame, short: int = 7, long: int = 30, lag: int = 7) -> DataFrame:
+    """Row-based moving means, lagged revenue and month-to-date revenue per sales day.
+
+    Frames count rows (days that had sales), not calendar days.
+    """
+    return _with_moving_metrics(daily, short, long, lag).select(
+        "order_date", "daily_revenue", "moving_avg_7day", "moving_avg_30day", "revenue_7_rows_ago", "month_running_total"
     )
 
 
@@ -81,9 +92,7 @@ def daily_sales_trends(sales: DataFrame) -> DataFrame:
     Growth compares the rounded day revenue with the unrounded revenue seven sales days
     earlier; it is null when that value is missing or zero.
     """
-    daily = daily_sales(sales)
-    moving = daily_moving_metrics(daily)
-    d = daily.join(moving.drop("daily_revenue"), "order_date")
+    d = _with_moving_metrics(daily_sales(sales), 7, 30, 7)
     rounded = round_money("daily_revenue")
     growth = exact_ratio(rounded - F.col("revenue_7_rows_ago"), "revenue_7_rows_ago", 2, multiplier=100)
     return d.select(

@@ -1,4 +1,4 @@
-"""Distributed ordering, sequences and exact arithmetic against simple reference versions."""
+"""Distributed ordering, sequences and exact arithmetic against brute-force versions."""
 
 from __future__ import annotations
 

@@ -196,6 +196,12 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "cohort_retention", df, sort=["cohort_month", "months_since_cohort"])
 
 
+def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    df = cust.cohort_revenue_retention(shop.orders, shop.sales)
+    return _report(spark, folder, "cohort_revenue_retention", df, sort=["cohort_month", "months_since_cohort"])
+
+
 def rfm_metrics(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     shop = Shop.read(spark, folder)
     return cust.rfm_metrics(shop.customers, shop.sales, as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import months_since
@@ -167,6 +167,63 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Revenue a first-purchase cohort brings N calendar months later, against its first month.
+
+    Completed orders and sales lines are reduced to one row per customer and month in a
+    single aggregation (map-side combined, so a customer holding a large share of orders
+    becomes one row per month before the shuffle). A customer's cohort is the first of
+    their months; since every customer has exactly one row in their cohort month, the
+    cohort size is the customer count at offset 0 and needs no pass of its own. The
+    retention rate is 100 x revenue / revenue of the cohort's first month, and the
+    cumulative revenue adds up the months since the cohort started.
+    """
+    month = F.trunc("order_date", "month").alias("activity_month")
+    keyed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    ordered = _cohort_orders(orders).select("customer_id", month, F.lit(None).cast(MONEY).alias("line_revenue"))
+    sold = sales.where(keyed).select("customer_id", month, F.col("line_revenue").cast(MONEY))
+    # Every sales line belongs to a completed order, so the union covers no extra months.
+    per_month = ordered.unionByName(sold).groupBy("customer_id", "activity_month").agg(
+        F.sum("line_revenue").alias("revenue")
+    )
+    by_customer = Window.partitionBy("customer_id")
+    offsets = per_month.select(
+        F.min("activity_month").over(by_customer).alias("cohort_month"),
+        "activity_month",
+        "revenue",
+    ).select(
+        "cohort_month",
+        months_since("activity_month", "cohort_month").alias("months_since_cohort"),
+        "revenue",
+    )
+    # One row per cohort and offset: bounded by the calendar span squared, not by orders.
+    cells = offsets.groupBy("cohort_month", "months_since_cohort").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+    cohort = Window.partitionBy("cohort_month")
+    first = F.col("months_since_cohort") == 0
+    running = cohort.orderBy("months_since_cohort").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = cells.select(
+        "cohort_month",
+        "months_since_cohort",
+        F.max(F.when(first, F.col("active_customers"))).over(cohort).alias("cohort_size"),
+        "active_customers",
+        "revenue",
+        F.max(F.when(first, F.col("revenue"))).over(cohort).alias("first_month_revenue"),
+        F.sum("revenue").over(running).alias("running_revenue"),
+    )
+    return framed.select(
+        "cohort_month",
+        "months_since_cohort",
+        "cohort_size",
+        "active_customers",
+        round_money("revenue").alias("cohort_revenue"),
+        exact_ratio("revenue", "first_month_revenue", 2, multiplier=100).alias("revenue_retention_rate"),
+        round_money("running_revenue").alias("cumulative_revenue"),
+    )
+
+
 # ---------------------------------------------------------------- RFM
 
 

@@ -123,3 +123,51 @@ def test_line_revenue_is_exact(spark):
     df = spark.createDataFrame(rows, "quantity int, unit_price decimal(10,2), discount_percent decimal(5,2)")
     got = [r[0] for r in df.select(line_revenue()).collect()]
     assert got == [Decimal("52.473750"), Decimal("0.000000"), None]
+
+
+def test_cohort_revenue_retention_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from cartwheel.plans import customers as cust
+
+    d = dt.date
+    # Made-up orders: customer 1 buys in January, skips February and returns in March;
+    # customer 2 starts in January with an order whose lines all lack a price, then buys
+    # in February; customer 3 places a cancelled January order before a first completed
+    # one in February; an order without a buyer or date is ignored.
+    orders = spark.createDataFrame(
+        [
+            (10, 1, d(2024, 1, 5), "Completed"),
+            (11, 1, d(2024, 1, 20), "Completed"),
+            (12, 1, d(2024, 3, 2), "Completed"),
+            (20, 2, d(2024, 1, 31), "Completed"),
+            (21, 2, d(2024, 2, 1), "Completed"),
+            (30, 3, d(2024, 1, 3), "Cancelled"),
+            (31, 3, d(2024, 2, 14), "Completed"),
+            (40, None, d(2024, 1, 9), "Completed"),
+            (41, 4, None, "Completed"),
+        ],
+        "order_id long, customer_id long, order_date date, order_status string",
+    )
+    money = "decimal(38,6)"
+    sales = spark.createDataFrame(
+        [
+            (10, 1, d(2024, 1, 5), D("100.004")),
+            (11, 1, d(2024, 1, 20), D("50.001")),
+            (12, 1, d(2024, 3, 2), D("-30")),
+            (20, 2, d(2024, 1, 31), None),
+            (21, 2, d(2024, 2, 1), D("20")),
+            (31, 3, d(2024, 2, 14), D("7.125")),
+            (40, None, d(2024, 1, 9), D("999")),
+        ],
+        f"order_id long, customer_id long, order_date date, line_revenue {money}",
+    )
+    got = {(r[0], r[1]): tuple(r[2:]) for r in cust.cohort_revenue_retention(orders, sales).collect()}
+    jan, feb = d(2024, 1, 1), d(2024, 2, 1)
+    assert got == {
+        (jan, 0): (2, 2, D("150.01"), D("100.00"), D("150.01")),
+        (jan, 1): (2, 1, D("20.00"), D("13.33"), D("170.01")),
+        (jan, 2): (2, 1, D("-30.00"), D("-20.00"), D("140.01")),
+        (feb, 0): (1, 1, D("7.13"), D("100.00"), D("7.13")),
+    }

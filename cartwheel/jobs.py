@@ -389,6 +389,12 @@ def category_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return cat.category_ancestors(Shop.read(spark, folder).hierarchy)
 
 
+def category_tree_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    df = cat.category_tree_sales_trend(shop.hierarchy, shop.products, shop.sales)
+    return _report(spark, folder, "category_tree_sales_trend", df, sort=["category_id", "sales_month"])
+
+
 def category_subtree_revenue(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     return cat.category_subtree_revenue(shop.hierarchy, shop.products, shop.sales)

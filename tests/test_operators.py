@@ -171,3 +171,45 @@ def test_cohort_revenue_retention_by_hand(spark):
         (jan, 2): (2, 1, D("-30.00"), D("-20.00"), D("140.01")),
         (feb, 0): (1, 1, D("7.13"), D("100.00"), D("7.13")),
     }
+
+
+def test_category_tree_sales_trend_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from cartwheel.plans import categories as cat
+
+    d = dt.date
+    # Made-up tree: Home > Kitchen > Knives, Home > Garden; product 1 is a kitchen item,
+    # product 2 a garden item, product 3 names a subcategory no node carries.
+    hierarchy = spark.createDataFrame(
+        [(1, "Home", None), (2, "Kitchen", 1), (3, "Garden", 1), (4, "Knives", 2)],
+        "category_id long, category_name string, parent_category_id long",
+    )
+    products = spark.createDataFrame(
+        [(1, "Home", "Kitchen"), (2, "Home", "Garden"), (3, "Home", "Attic")],
+        "product_id long, category string, subcategory string",
+    )
+    sales = spark.createDataFrame(
+        [
+            (1, d(2024, 1, 3), D("10.005")),
+            (1, d(2024, 3, 9), D("5")),
+            (2, d(2024, 2, 1), None),
+            (2, d(2024, 3, 1), D("1")),
+            (3, d(2024, 1, 1), D("100")),
+            (1, None, D("50")),
+        ],
+        "product_id long, order_date date, line_revenue decimal(38,6)",
+    )
+    rows = cat.category_tree_sales_trend(hierarchy, products, sales).collect()
+    got = {(r.category_id, r.sales_month): (r.subtree_revenue, r.previous_month_revenue, r.running_revenue) for r in rows}
+    jan, feb, mar = d(2024, 1, 1), d(2024, 2, 1), d(2024, 3, 1)
+    assert got == {
+        (1, jan): (D("10.01"), D("0.00"), D("10.01")),
+        (1, feb): (D("0.00"), D("10.01"), D("10.01")),
+        (1, mar): (D("6.00"), D("0.00"), D("16.01")),
+        (2, jan): (D("10.01"), D("0.00"), D("10.01")),
+        (2, mar): (D("5.00"), D("0.00"), D("15.01")),
+        (3, feb): (D("0.00"), D("0.00"), D("0.00")),
+        (3, mar): (D("1.00"), D("0.00"), D("1.00")),
+    }

@@ -169,6 +169,12 @@ def customer_running_value(spark: SparkSession, folder: str) -> DataFrame:
     return cust.customer_running_value(cust.order_revenue(shop.customers, shop.sales))
 
 
+def customer_running_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    df = cust.customer_running_value_by_segment(shop.customers, shop.sales)
+    return _report(spark, folder, "customer_running_value_by_segment", df, sort=["customer_segment", "sales_month"])
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     df = cust.customer_lifetime_value(shop.customers, shop.sales)

@@ -79,6 +79,38 @@ def customer_running_value(orders_with_revenue: DataFrame) -> DataFrame:
     )
 
 
+def customer_running_value_by_segment(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per customer segment and calendar month: buyers, revenue and the segment's value so far.
+
+    Sales are summed per customer and month before the join to customers, so the join
+    carries one row per buyer-month however many lines a customer has; the segment
+    label joins last and the running sum runs over the small segment-month table.
+    Lines of orders without a date or buyer have no place here and are left out.
+    """
+    keyed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    per_month = sales.where(keyed).groupBy("customer_id", F.trunc("order_date", "month").alias("sales_month")).agg(
+        F.sum("line_revenue").alias("revenue")
+    )
+    c = customers.select("customer_id", "customer_segment")
+    cells = (
+        per_month.join(c, "customer_id", "inner")
+        .groupBy("customer_segment", "sales_month")
+        .agg(F.count(F.lit(1)).alias("buying_customers"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    )
+    running = (
+        Window.partitionBy("customer_segment")
+        .orderBy("sales_month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return cells.select(
+        "customer_segment",
+        "sales_month",
+        "buying_customers",
+        round_money("revenue").alias("segment_revenue"),
+        round_money(F.sum("revenue").over(running)).alias("running_segment_value"),
+    )
+
+
 def _customer_totals(sales: DataFrame) -> DataFrame:
     per_order = order_totals(sales)
     return per_order.groupBy("customer_id").agg(

@@ -107,3 +107,39 @@ def map_batches(df: DataFrame, start: Callable[[], Callable], schema: str, most:
             yield as_batch(work.finish())
 
     return df.mapInArrow(run, kind)
+
+
+class Runs:
+    """For :func:`map_batches`: collects rows that follow each other with the same first
+    ``keys`` columns and hands each run, once complete, to :meth:`compare`."""
+
+    def __init__(self, keys: int, width: int):
+        self.keys, self.width = keys, width
+        self.key: tuple | None = None
+        self.rows: list[tuple] = []
+        self.found: list[tuple] = []
+
+    def compare(self, key: tuple, rows: list[tuple]) -> None:
+        """Add result rows to ``found``."""
+        raise NotImplementedError
+
+    def __call__(self, *columns: list) -> tuple:
+        for row in zip(*columns):
+            if row[: self.keys] != self.key:
+                self._close()
+                self.key = row[: self.keys]
+            self.rows.append(row[self.keys :])
+        return self._taken()
+
+    def finish(self) -> tuple:
+        self._close()
+        return self._taken()
+
+    def _close(self) -> None:
+        rows, self.rows = self.rows, []
+        if rows:
+            self.compare(self.key, rows)
+
+    def _taken(self) -> tuple:
+        found, self.found = self.found, []
+        return tuple(zip(*found)) if found else ((),) * self.width

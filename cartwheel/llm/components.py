@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.scratch import Scratch
 
 
+def roots_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For few nodes 0 to n - 1 in memory: the smallest node that links a-b lead to from each."""
+    roots = np.arange(n)
+    while True:
+        least = roots.copy()
+        np.minimum.at(least, a, roots[b])
+        np.minimum.at(least, b, roots[a])
+        if (least == roots).all():
+            return roots
+        roots = least
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """One round: every node hands its smallest neighbour to its larger ones, then to its smaller ones."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

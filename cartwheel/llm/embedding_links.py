@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import map_batches
-from cartwheel.llm.components import connected_components
+from cartwheel.llm.batches import Runs, map_batches
+from cartwheel.llm.components import connected_components, roots_of
 from cartwheel.llm.scratch import Scratch
 
 SIMILAR = 0.98
@@ -54,33 +54,15 @@ def bucket_keys(groups: DataFrame) -> DataFrame:
     return map_batches(groups.select("id", "label", "embedding"), start, f"id {kind}, buckets array<long>")
 
 
-class Block:
-    """Collects the rows of one pair of blocks at a time and compares them."""
+class Block(Runs):
+    """Compares the vectors of one bucket, or of two blocks of a large one."""
 
     def __init__(self, similar: float):
-        self.similar, self.key, self.rows, self.out = similar, None, [], []
-
-    def __call__(self, *columns):
-        for bucket, table, i, j, *row in zip(*columns):
-            if (bucket, table, i, j) != self.key:
-                self.close()
-                self.key = bucket, table, i, j
-            self.rows.append(row)
-        return self.taken()
-
-    def taken(self):
-        out, self.out = self.out, []
-        return tuple(zip(*out)) if out else ((), (), ())
-
-    def finish(self):
-        self.close()
-        return self.taken()
-
-    def close(self) -> None:
-        rows, self.rows = self.rows, []
-        if len(rows) < 2:
-            return
-        _, table, i, j = self.key
+        super().__init__(keys=4, width=3)
+        self.similar = similar
+
+    def compare(self, key, rows):
+        _, table, i, j = key
         side, ids, copies, vectors, buckets = zip(*rows)
         x = np.array(vectors, float)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -96,14 +78,8 @@ class Block:
         buckets = np.array(buckets)
         first = np.argmax(buckets[a] == buckets[b], axis=1) == table
         links = np.bincount(a[first], np.array(copies)[b[first]], len(ids)).astype(int)
-        roots = np.arange(len(ids))
-        while True:
-            least = roots.copy()
-            np.minimum.at(least, a, roots[b])
-            if (least == roots).all():
-                break
-            roots = least
-        self.out += [(ids[k], int(links[k]), ids[roots[k]]) for k in np.unique(a)]
+        roots = roots_of(len(ids), a, b)
+        self.found += [(ids[k], int(links[k]), ids[roots[k]]) for k in np.unique(a)]
 
 
 def vector_links(vectors: DataFrame, scratch: Scratch, similar: float = SIMILAR, id_col: str = "vec_id") -> DataFrame:

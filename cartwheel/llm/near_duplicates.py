@@ -16,16 +16,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import Memo, held, map_batches
-from cartwheel.llm.components import connected_components
+from cartwheel.llm.batches import Memo, Runs, held, map_batches
+from cartwheel.llm.components import connected_components, roots_of
 from cartwheel.llm.scratch import Scratch
 
 SHINGLE = 5
 SIMILAR = 0.8
 #: Of two documents with a similarity of 0.8, all bands miss 1 pair in 2800.
 BANDS, ROWS = 20, 5
-#: Documents compared with one leader in one task.
-TOGETHER = 100
+#: Documents compared with one leader in one task, and with as many others in one task.
+TOGETHER, BLOCK = 100, 256
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
@@ -120,17 +120,15 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def leaders(rows: DataFrame) -> DataFrame:
-    """Compare each member of a band's bucket with one leader: band, id, leader.
+    """Give each bucket (band) of documents one of them as its leader: band, id, leader.
 
     The leader is the document that shares the most buckets with others, so the original of a
     group rather than one of its copies.
     """
-    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(sizes, "band")
-    weight = shared.groupBy("id").agg(F.sum("n").alias("weight"))
-    ranked = rows.join(sizes.select("band"), "band").join(weight, "id")
-    chosen = ranked.groupBy("band").agg(F.max("weight").alias("weight"))
-    chosen = ranked.join(chosen, ["band", "weight"]).groupBy("band").agg(F.min("id").alias("leader"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n"))
+    weight = rows.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("weight"))
+    ranked = rows.join(weight, "id")
+    chosen = ranked.groupBy("band").agg(F.max(F.struct("weight", "id")).alias("top")).select("band", F.col("top.id").alias("leader"))
     return rows.join(chosen, "band")
 
 
@@ -171,6 +169,65 @@ def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     return map_batches(rows, lambda: Comparer(similar), f"a {kind}, b {kind}")
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many elements each set on the left has in common with each on the right."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), columns):
+        part = common[at : at + columns]
+        sides = []
+        for sets in (left, right):
+            table = np.zeros((len(sets), len(part)), np.float32)
+            for row, values in zip(table, sets):
+                place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+                row[place[part[place] == values]] = 1
+            sides.append(table)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+class BlockComparer(Runs):
+    """Compares the documents that are unlike their leader with a block of the leader's others."""
+
+    def __init__(self, similar: float):
+        super().__init__(keys=3, width=2)
+        self.shingler, self.similar = held("shingles", Shingler), similar
+
+    def compare(self, key, rows):
+        ids = sorted({r[0] for r in rows})
+        place = {x: i for i, x in enumerate(ids)}
+        sides = [[(place[x], np.unique(self.shingler.shingles(t or ""))) for x, s, t in rows if s == side] for side in (0, 1)]
+        if not all(sides):
+            return
+        (at_a, a), (at_b, b) = (zip(*side) for side in sides)
+        both = overlaps(list(a), list(b))
+        sizes = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b])[None, :]
+        x, y = np.nonzero(both >= self.similar * (sizes - both))
+        x, y = np.array(at_a)[x], np.array(at_b)[y]
+        roots = roots_of(len(ids), x, y)
+        self.found += [(ids[roots[k]], ids[k]) for k in np.flatnonzero(roots != np.arange(len(ids)))]
+
+
+def left_over(pairs: DataFrame, links: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
+    """Links of documents that are unlike their leader to others with the same leader: a, b.
+
+    All documents of a bucket have one leader, so no pair that shares a bucket is missed. Both
+    sides are dealt out in blocks, and each pair of blocks gives links that connect what is
+    similar there, not all similar pairs.
+    """
+    near = links.select(F.col("a").alias("leader"), F.col("b").alias("id"), F.lit(True).alias("near"))
+    members = pairs.join(near, ["leader", "id"], "left").select("leader", "id", F.col("near").isNull().alias("odd"))
+    sizes = members.groupBy("leader").agg(F.ceil(F.count_if("odd") / BLOCK).cast("int").alias("left"), F.ceil(F.count("*") / BLOCK).cast("int").alias("right"), F.count("*").alias("n"))
+    members = members.join(sizes.where("left > 0 and n > 1"), "leader")
+    place = F.xxhash64("id")
+    rights = members.select("leader", "id", F.explode(F.sequence(F.lit(0), F.col("left") - 1)).alias("i"), F.pmod(place, "right").cast("int").alias("j"), F.lit(1).alias("side"))
+    lefts = members.where("odd").select("leader", "id", F.pmod(place, "left").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("right") - 1)).alias("j"), F.lit(0).alias("side"))
+    rows = texts.join(lefts.unionByName(rights), "id").select("leader", "i", "j", "id", "side", "text")
+    rows = rows.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
+    kind = pairs.schema["id"].dataType.simpleString()
+    return map_batches(rows, lambda: BlockComparer(similar), f"a {kind}, b {kind}")
+
+
 def duplicate_classes(docs: DataFrame, scratch: Scratch, similar: float = SIMILAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: ``id_col``, class_id (the smallest id in it), n_copies
     (documents with the same words) and kept (whether this one stands for the class).
@@ -181,37 +238,22 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch, similar: float = SIMILA
     words have no near copies but equal ones. Rows without an id are left out, and rows that
     repeat an id and its text are one copy more. Other columns are ignored whatever their names.
 
-    Within a bucket, members are compared with a leader; those unlike it choose a new leader
-    among themselves, until none is left.
+    Copies are grouped first. Then each document is compared with the leaders of its buckets,
+    which settles most; those unlike a leader are compared with the leader's other documents.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     marks = scratch.save(sketch(rows), "marks")
     groups = marks.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("bands").alias("bands"))
     groups = scratch.save(groups, "groups")
-    open_rows = groups.select(F.explode("bands").alias("band"), "id")
-    several = open_rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_rows = scratch.save(open_rows.join(several, "band"), "open")
-    texts = rows.join(open_rows.select("id").distinct(), "id").dropDuplicates(["id"])
-    texts = scratch.save(texts, "texts")
-    links, tried, turn = None, None, 0
-    while open_rows.take(1):
-        led = scratch.save(leaders(open_rows), f"led{turn}")
-        pairs = led.where("id != leader").select("id", "leader").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["id", "leader"], "left_anti")
-        found = scratch.save(verified(pairs, texts, similar), f"found{turn}")
-        links = found if links is None else links.unionByName(found)
-        new = led.where("id != leader").select("id", "leader").distinct()
-        tried = new if tried is None else tried.unionByName(new)
-        near = links.select(F.col("b").alias("id"), F.col("a").alias("leader"))
-        left = led.where("id != leader").join(near, ["id", "leader"], "left_anti").select("band", "id")
-        several = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        open_rows, turn = scratch.save(left.join(several, "band"), f"open{turn}"), turn + 1
-    if links is None:
-        classes = groups.select("digest", "n_copies", F.col("id").alias("class_id"))
-    else:
-        found = connected_components(links, scratch)
-        classes = groups.join(found, groups.id == found.a, "left")
-        classes = classes.select("digest", "n_copies", F.coalesce("component", "id").alias("class_id"))
-    result = marks.select("id", "digest").join(classes, "digest").select("id", "class_id", "n_copies")
+    placed = groups.select(F.explode("bands").alias("band"), "id")
+    several = placed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    placed = scratch.save(placed.join(several, "band"), "placed")
+    texts = scratch.save(rows.join(placed.select("id").distinct(), "id").dropDuplicates(["id"]), "texts")
+    pairs = scratch.save(leaders(placed).where("id != leader").select("id", "leader").distinct(), "pairs")
+    links = scratch.save(verified(pairs, texts, similar), "near")
+    links = scratch.save(links.unionByName(left_over(pairs, links, texts, similar)), "all")
+    scratch.drop("texts")
+    found = connected_components(links, scratch)
+    classes = groups.join(found, groups.id == found.a, "left").select("digest", "n_copies", F.coalesce("component", "id").alias("class_id"))
+    result = marks.select("id", "digest").join(classes, "digest")
     return result.select(F.col("id").alias(id_col), "class_id", "n_copies", (F.col("id") == F.col("class_id")).alias("kept"))

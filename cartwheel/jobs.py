@@ -74,8 +74,8 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_customer_signups(spark: SparkSession, folder: str) -> DataFrame:
     """Load customers into the customers table, then append the waiting sign-ups."""
-    table = _out(spark, folder, "customer_table")
-    sig.write_customer_table(read_source(spark, folder, "customers").where(F.col("customer_id").isNotNull()), table)
+    table = _out(spark, folder, "customers")
+    loaders.load_customers(spark, folder, table)
     return sig.append_customer_signups(spark, table, read_source(spark, folder, "customer_signups"))
 
 
@@ -140,7 +140,7 @@ def _table_name(folder: str, name: str) -> str:
 def write_sales_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """Lines bucketed by order id and orders bucketed by customer id; returns the lines table."""
     shop = Shop.read(spark, folder)
-    n = layout.bucket_count(spark)
+    n = layout.BUCKETS
     layout.write_bucketed(
         shop.orders, _table_name(folder, "orders_by_customer"), _out(spark, folder, "orders_by_customer"), "customer_id", n
     )
@@ -412,6 +412,6 @@ def category_subtree_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_analytics_run(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
-    """Load, validate and write the eight reports for ``folder``; resumable per as-of date."""
+    """Load, validate and write the eight reports for ``folder``; an unfinished run is resumed."""
     root = _out(spark, folder, f"nightly/{as_of}")
     return nightly.nightly_analytics_run(spark, folder, root, as_of)

@@ -3,9 +3,10 @@
 Jobs run in a fixed order: the five loads first (the reports read the loaded tables,
 so deduplication happens once), then the three validation reports (written, never
 fatal), then the reports. After a job's table is written, a completion record with
-its row count is written beside it. A restart reads the records and redoes only the
-jobs without one; every job replaces its whole table, so a job interrupted half-way
-is simply redone and a re-run gives identical tables.
+its row count is written beside it, under the run's number. A restart of an unfinished run
+redoes only the jobs without a record; after a finished run, the next one starts afresh and
+reads the tables as they are by then. Every job replaces its whole table, so a job
+interrupted half-way is simply redone.
 """
 
 from __future__ import annotations
@@ -49,23 +50,28 @@ _TABLE_OF_LOAD = {
 }
 
 
-def _done(spark: SparkSession, root: str) -> dict[str, int]:
+FINISHED = "finished"
+
+
+def _open_run(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
+    """Number of the run to carry on with, and the row counts of its jobs that are done."""
     try:
         rows = spark.read.parquet(f"{root}/_done").collect()
     except AnalysisException:
-        return {}
-    return {r["job_name"]: r["rows"] for r in rows}
+        return 1, {}
+    last = max(r["run"] for r in rows)
+    done = {r["job_name"]: r["rows"] for r in rows if r["run"] == last}
+    return (last + 1, {}) if FINISHED in done else (last, done)
 
 
-def _record(spark: SparkSession, root: str, job: str, rows: int) -> None:
-    spark.createDataFrame([(job, rows)], "job_name string, rows bigint").write.mode("overwrite").parquet(
-        f"{root}/_done/job={job}"
-    )
+def _record(spark: SparkSession, root: str, run: int, job: str, rows: int) -> None:
+    record = spark.createDataFrame([(job, rows)], "job_name string, rows bigint")
+    record.write.mode("overwrite").parquet(f"{root}/_done/run={run}/job={job}")
 
 
 def nightly_analytics_run(spark: SparkSession, folder: str, root: str, as_of) -> DataFrame:
     """Run every job for the raw tables in ``folder`` into ``root``; one row per job with its row count."""
-    done = _done(spark, root)
+    number, done = _open_run(spark, root)
 
     def path(name: str) -> str:
         return f"{root}/{name}"
@@ -74,7 +80,7 @@ def nightly_analytics_run(spark: SparkSession, folder: str, root: str, as_of) ->
         if job in done:
             return
         rows = produce().count()
-        _record(spark, root, job, rows)
+        _record(spark, root, number, job, rows)
         done[job] = rows
 
     run("load_customers", lambda: loaders.load_customers(spark, folder, path("customers")))
@@ -106,6 +112,7 @@ def nightly_analytics_run(spark: SparkSession, folder: str, root: str, as_of) ->
     for name in REPORTS:
         run(name, lambda name=name: write_table(reports[name](), path(name)))
 
+    _record(spark, root, number, FINISHED, len(done))
     order = LOADS + CHECKS + REPORTS
     return spark.createDataFrame([(job, int(done[job])) for job in order], "job_name string, rows bigint").select(
         "job_name", F.col("rows").cast("long")

@@ -1,13 +1,13 @@
 """Batch-by-batch merge of arriving order rows into the orders table, restartable.
 
-Arriving rows are cut into batches of one calendar day of ``loaded_at``, oldest first.
-The day batches of one calendar month are committed together: they are written as that
-month's partition of a change log, then a high-water mark (the last day merged) is
-appended. A restart resumes after the last mark, and a replayed month rewrites its
-own partition with the same rows, so it changes nothing. The orders table is the
-upsert of all committed batches by ``order_id``: per order the row with the greatest
-``loaded_at`` (an arriving row replaces the stored one only when it is newer), so the
-result equals loading the whole history at once.
+Arriving rows are merged oldest first by ``loaded_at``, one commit per calendar month. A
+commit writes its rows to a partition of the change log that is named after the mark it
+started from, then appends a new mark: the greatest ``loaded_at`` merged. A restart reads on
+from the last mark, so a commit that stopped before its mark is written again in the same
+place, and rows that arrive later on a day already begun are still read. Rows that bear the
+mark's own time are read again, which changes nothing. The orders table is the upsert of all
+commits by ``order_id``: per order the row with the greatest ``loaded_at``, so the result
+equals loading the whole history at once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.canonical import current_orders
@@ -26,42 +26,39 @@ from cartwheel.sources.tables import write_table
 ORDER_COLUMNS = [f.name for f in SHOP_ORDERS.fields]
 
 
-def _last_mark(spark: SparkSession, marks: str) -> dt.date | None:
+def _last_mark(spark: SparkSession, marks: str) -> dt.datetime | None:
     try:
-        return spark.read.parquet(marks).agg(F.max("high_water_day")).first()[0]
+        return spark.read.parquet(marks).agg(F.max("high_water")).first()[0]
     except AnalysisException:
         return None
 
 
-def pending_days(arriving: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """Calendar days of ``loaded_at`` still to merge (one value per day, so a short list)."""
-    days = arriving.select(F.to_date("loaded_at").alias("d")).distinct()
-    if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
-    return sorted(r[0] for r in days.collect())
+def _time(value: dt.datetime) -> Column:
+    """A wall-clock literal: ``loaded_at`` has no time zone, so neither does this."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def pending_months(arriving: DataFrame, after: dt.datetime | None) -> list[dt.datetime]:
+    """First days of the months of ``loaded_at`` still to merge (one value per month, so a short list)."""
+    rows = arriving if after is None else arriving.where(F.col("loaded_at") >= _time(after))
+    months = rows.select(F.trunc(F.to_date("loaded_at"), "month").alias("m")).distinct().collect()
+    return sorted(dt.datetime(r.m.year, r.m.month, 1) for r in months)
 
 
 def merge_batches(spark: SparkSession, arriving: DataFrame, state: str) -> None:
-    """Write pending day batches to the change log, one commit and mark per calendar month."""
+    """Write pending rows to the change log, one commit and mark per calendar month."""
     changes, marks = f"{state}/changes", f"{state}/_marks"
-    days = pending_days(arriving, _last_mark(spark, marks))
-    groups: dict[tuple[int, int], list[dt.date]] = {}
-    for d in days:
-        groups.setdefault((d.year, d.month), []).append(d)
-    for (year, month), group in sorted(groups.items()):
-        lo, hi = group[0], group[-1] + dt.timedelta(days=1)
-        # Day bounds as wall-clock literals: loaded_at has no time zone, so neither do they.
-        rows = arriving.where(
-            (F.col("loaded_at") >= F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz"))
-            & (F.col("loaded_at") < F.lit(f"{hi.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        ).withColumn("batch_month", F.lit(f"{year:04d}-{month:02d}"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_month")
-            .parquet(changes)
-        )
-        spark.createDataFrame([(group[-1],)], "high_water_day date").write.mode("append").parquet(marks)
+    mark = _last_mark(spark, marks)
+    for month in pending_months(arriving, mark):
+        end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
+        start = month if mark is None else max(month, mark)
+        rows = arriving.where((F.col("loaded_at") >= _time(start)) & (F.col("loaded_at") < _time(end)))
+        name = "start" if mark is None else mark.strftime("%Y%m%dT%H%M%S.%f")
+        rows = rows.withColumn("after", F.lit(name))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("after").parquet(changes)
+        # The mark comes from what was written: more rows may have arrived since.
+        mark = spark.read.parquet(changes).where(F.col("after") == name).agg(F.max("loaded_at")).first()[0]
+        spark.createDataFrame([(mark,)], "high_water timestamp_ntz").write.mode("append").parquet(marks)
 
 
 def compact(spark: SparkSession, state: str, out: str) -> DataFrame:

@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import year_month
 
 
+#: Buckets of every bucketed table. Tables that are joined on their bucket key need the same
+#: number, and a table keeps it whatever session writes it.
+BUCKETS = 32
+
+
 def write_orders_by_month(orders: DataFrame, out: str) -> DataFrame:
     """Write current orders partitioned by ``order_month`` ('YYYY-MM'; a null date has its own)."""
     df = orders.withColumn("order_month", year_month("order_date"))
-    df.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(out)
+    # Rebalancing lets Spark split a large month over several tasks and files.
+    df.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(out)
     back = orders.sparkSession.read.parquet(out)
     return back.select(*orders.columns, F.col("order_month").cast("string"))
 
@@ -28,7 +34,8 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int)
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)  # the buckets' own hash, so each task writes one bucket
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
@@ -44,8 +51,3 @@ def write_orders_clustered(orders: DataFrame, out: str, files: int | None = None
     sort = [F.col(c).asc_nulls_last() for c in ("customer_id", "order_date", "order_status")]
     orders.repartitionByRange(n, *sort).sortWithinPartitions(*sort).write.mode("overwrite").parquet(out)
     return spark.read.schema(orders.schema).parquet(out)
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets per table: the session's shuffle partition count, so bucketed joins line up."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,8 @@
 """Loading jobs: raw files in, canonical tables out.
 
-Every loader reads with the declared schema, writes by replacing the whole target
-folder (so a re-run, or a run after a stop, leaves the same table) and returns the
-written table read back.
+Every loader reads with the declared schema, replaces what an earlier load wrote (so a
+re-run, or a run after a stop, leaves the same table) and returns the loaded rows read
+back.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.sources import canonical
+from cartwheel.sources import canonical, signups
 from cartwheel.sources.readers import read_source
 from cartwheel.sources.schemas import ORDER_ITEMS
 from cartwheel.sources.tables import write_table
@@ -22,8 +22,13 @@ def _load_keyed(spark: SparkSession, folder: str, name: str, key: str, out: str)
 
 
 def load_customers(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Canonical customers: every keyed row, values unchanged (no trimming or recasing)."""
-    return _load_keyed(spark, folder, "customers", "customer_id", out)
+    """Canonical customers: every keyed row, values unchanged (no trimming or recasing).
+
+    The table also holds the sign-ups appended to it; they stay, and are not returned here.
+    """
+    signups.write_customer_table(read_source(spark, folder, "customers").where(F.col("customer_id").isNotNull()), out)
+    table = signups.read_customer_table(spark, out)
+    return table.where(F.col("origin") == signups.ORIGIN_LOAD).select(*signups.CUSTOMER_COLUMNS)
 
 
 def load_products(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -9,11 +9,11 @@ from cartwheel.sources.schemas import SCHEMAS
 
 
 class SchemaMismatch(ValueError):
-    """A source file stores a declared column with another type."""
+    """A source file lacks a declared column or stores it with another type."""
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with an explicit schema, failing on a column of another type.
+    """Read a Parquet table with an explicit schema, failing on an absent column or one of another type.
 
     The file's own schema is read from the Parquet footers only (no data is scanned)
     and compared with the declaration, so a widened or retyped column is an error
@@ -21,9 +21,9 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     wrong = [
-        f"{f.name}: declared {f.dataType.simpleString()}, stored {stored[f.name].simpleString()}"
+        f"{f.name}: declared {f.dataType.simpleString()}, stored {stored[f.name].simpleString() if f.name in stored else 'nowhere'}"
         for f in schema.fields
-        if f.name in stored and stored[f.name] != f.dataType
+        if stored.get(f.name) != f.dataType
     ]
     if wrong:
         raise SchemaMismatch(f"{path}: " + "; ".join(wrong))

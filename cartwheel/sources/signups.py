@@ -9,6 +9,7 @@ applied sign-ups and numbers the rest after the highest key in the table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,25 @@ ORIGIN_LOAD = "load"
 ORIGIN_SIGNUP = "signup"
 
 
+class KeyConflict(ValueError):
+    """An extract brings a customer key that a sign-up was already given."""
+
+
 def write_customer_table(customers: DataFrame, table_path: str) -> None:
-    """Replace the loaded part of the customers table, keeping appended sign-ups."""
+    """Replace the loaded part of the customers table, keeping appended sign-ups.
+
+    Raises :class:`KeyConflict` before anything is written if ``customers`` has a key that a
+    sign-up in the table holds.
+    """
+    spark = customers.sparkSession
+    try:
+        given = read_customer_table(spark, table_path).where(F.col("origin") == ORIGIN_SIGNUP)
+    except AnalysisException:  # no table yet
+        given = None
+    if given is not None:
+        taken = [r[0] for r in customers.join(given, "customer_id", "left_semi").select("customer_id").take(5)]
+        if taken:
+            raise KeyConflict(f"{table_path}: keys already given to sign-ups, such as {taken}")
     rows = customers.select(*CUSTOMER_COLUMNS).withColumns(
         {"signup_id": F.lit(None).cast("long"), "origin": F.lit(ORIGIN_LOAD)}
     )

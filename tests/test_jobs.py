@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
+from cartwheel.plans import nightly
 from cartwheel.plans import sales as sal
 from cartwheel.sources import incremental as inc
 from cartwheel.sources import signups as sig
+from cartwheel.sources.canonical import current_orders
 from cartwheel.sources.readers import SchemaMismatch, read_declared, read_source
-from cartwheel.sources.schemas import CUSTOMERS
+from cartwheel.sources.schemas import CUSTOMERS, PRIMARY_KEYS
 from cartwheel.sources.shop import Shop
 from tests.conftest import data_dir
 
@@ -102,6 +104,13 @@ def test_declared_schema_rejects_a_retyped_column(spark):
         read_declared(spark, path, CUSTOMERS)
 
 
+def test_declared_schema_rejects_an_absent_column(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="cartwheel-schema-"), "customers.parquet")
+    spark.createDataFrame([(1,)], "customer_id long").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, CUSTOMERS)
+
+
 def test_quarantine_and_valid_lines_split_distinct_rows(spark):
     folder = data_dir("odd")
     q = jobs.quarantine_order_lines(spark, folder)
@@ -113,21 +122,56 @@ def test_quarantine_and_valid_lines_split_distinct_rows(spark):
         "conflicting_key", "orphan_order", "orphan_product"}
 
 
-def test_incremental_load_equals_full_load_and_resumes(spark):
+@pytest.mark.parametrize("stop", ["2023-01-01 00:00:00", "2023-03-16 00:00:00", "2023-03-15 11:30:00"])
+def test_incremental_load_stopped_anywhere_equals_full_load(spark, stop):
     folder = data_dir("odd")
     scratch = tempfile.mkdtemp(prefix="cartwheel-incremental-")
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "orders")
     arriving = read_source(spark, folder, "shop_orders").where(F.col("order_id").isNotNull())
-    # Stop after the batches of 2022: only those are merged and marked.
-    inc.merge_batches(spark, arriving.where(F.col("loaded_at") < F.lit("2023-01-01").cast("timestamp_ntz")), state)
-    first_mark = spark.read.parquet(os.path.join(state, "_marks")).agg(F.max("high_water_day")).first()[0]
-    assert first_mark.year == 2022
-    result = inc.incremental_order_load(spark, folder, state, out)
-    full = jobs.load_shop_orders(spark, folder)
-    assert Counter(map(tuple, result.collect())) == Counter(map(tuple, full.collect()))
-    # A replay of everything changes nothing.
-    again = inc.incremental_order_load(spark, folder, state, out)
-    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, full.collect()))
+    arriving = arriving.where(F.col("loaded_at") < F.lit("2023-06-01").cast("timestamp_ntz"))
+    # What has arrived by then is merged; the rest comes later, some of it on the same day.
+    inc.merge_batches(spark, arriving.where(F.col("loaded_at") < F.lit(stop).cast("timestamp_ntz")), state)
+    inc.merge_batches(spark, arriving, state)
+    full = Counter(map(tuple, current_orders(arriving).select(*inc.ORDER_COLUMNS).collect()))
+    assert Counter(map(tuple, inc.compact(spark, state, out).collect())) == full
+
+
+def test_incremental_load_stopped_before_its_mark_is_repeated(spark, monkeypatch):
+    folder = data_dir("odd")
+    scratch = tempfile.mkdtemp(prefix="cartwheel-incremental-")
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "orders")
+    arriving = read_source(spark, folder, "shop_orders").where("order_id is not null and loaded_at < timestamp_ntz'2021-04-01'")
+    create, calls = type(spark).createDataFrame, []
+
+    def stops_at_second_mark(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return create(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", stops_at_second_mark)
+    with pytest.raises(KeyboardInterrupt):
+        inc.merge_batches(spark, arriving, state)
+    monkeypatch.undo()
+    inc.merge_batches(spark, arriving, state)
+    full = Counter(map(tuple, current_orders(arriving).select(*inc.ORDER_COLUMNS).collect()))
+    assert Counter(map(tuple, inc.compact(spark, state, out).collect())) == full
+
+
+def test_a_second_extract_keeps_signups_and_repeats_no_key(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="cartwheel-customers-"), "customers")
+    customers = read_source(spark, data_dir("odd"), "customers").where("customer_id is not null")
+    sig.write_customer_table(customers, table)
+    added = sig.append_customer_signups(spark, table, read_source(spark, data_dir("odd"), "customer_signups"))
+    added = {r.signup_id: r.customer_id for r in added.collect()}
+    sig.write_customer_table(customers.limit(50), table)
+    rows = sig.read_customer_table(spark, table)
+    assert {r.signup_id: r.customer_id for r in rows.where("origin = 'signup'").collect()} == added
+    assert rows.count() == rows.select("customer_id").distinct().count() == 50 + len(added)
+    clash = customers.limit(1).withColumn("customer_id", F.lit(min(added.values())).cast("long"))
+    with pytest.raises(sig.KeyConflict):
+        sig.write_customer_table(clash, table)
+    assert sig.read_customer_table(spark, table).count() == 50 + len(added)
 
 
 def test_signups_get_keys_after_the_highest_and_apply_once(spark):
@@ -166,6 +210,8 @@ def test_bucketed_tables_join_without_shuffle(spark):
     assert lines.count() == jobs.load_order_items(spark, folder).count()
     plan = lines.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+    files = [os.path.basename(f) for f in lines.inputFiles()]
+    assert len({f.split("_")[1] for f in files}) == len(files)  # one file per bucket
 
 
 def test_clustered_files_hold_sorted_customer_ranges(spark):
@@ -179,12 +225,27 @@ def test_clustered_files_hold_sorted_customer_ranges(spark):
     assert back.count() == jobs.load_shop_orders(spark, folder).count()
 
 
-def test_nightly_run_is_repeatable(spark):
-    folder = data_dir("sf0.001")
-    first = {r.job_name: r.rows for r in jobs.nightly_analytics_run(spark, folder).collect()}
-    second = {r.job_name: r.rows for r in jobs.nightly_analytics_run(spark, folder).collect()}
-    assert first == second and len(first) == 16
-    assert first["customer_lifetime_value"] == jobs.customer_lifetime_value(spark, folder).count()
+def test_nightly_run_resumes_and_then_reads_new_data(spark, monkeypatch):
+    folder, scratch = tempfile.mkdtemp(prefix="cartwheel-extract-"), tempfile.mkdtemp(prefix="cartwheel-nightly-")
+    for name in PRIMARY_KEYS:
+        read_source(spark, data_dir("sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+
+    def run():
+        return {r.job_name: r.rows for r in nightly.nightly_analytics_run(spark, folder, scratch, jobs.DATA_AS_OF).collect()}
+
+    def stops(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(nightly.val, "primary_key_violations", stops)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    monkeypatch.undo()
+    monkeypatch.setattr(nightly.loaders, "load_customers", stops)  # done before the stop, so not run again
+    first = run()
+    monkeypatch.undo()
+    assert len(first) == 16 and first["load_customers"] == read_source(spark, folder, "customers").count()
+    read_source(spark, data_dir("sf0.001"), "customers").limit(50).write.mode("overwrite").parquet(f"{folder}/customers.parquet")
+    assert run()["load_customers"] == 50
 
 
 def test_customer_360_equals_its_three_reports(spark):

@@ -20,7 +20,7 @@ from cartwheel.plans import nightly
 from cartwheel.plans import products as prod
 from cartwheel.plans import sales as sal
 from cartwheel.plans import validation as val
-from cartwheel.session import table_path
+from cartwheel.session import deletes_checkpoints, table_path
 from cartwheel.sources import layout, loaders
 from cartwheel.sources import incremental as inc
 from cartwheel.sources import signups as sig
@@ -175,6 +175,7 @@ def customer_running_value_by_segment(spark: SparkSession, folder: str) -> DataF
     return _report(spark, folder, "customer_running_value_by_segment", df, sort=["customer_segment", "sales_month"])
 
 
+@deletes_checkpoints
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     df = cust.customer_lifetime_value(shop.customers, shop.sales)
@@ -225,6 +226,7 @@ def rfm_scores_approx(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> Dat
     return scores.select("customer_id", "recency_score", "frequency_score", "monetary_score")
 
 
+@deletes_checkpoints
 def _rfm_report(spark, folder, name, best_is_high, as_of):
     shop = Shop.read(spark, folder)
     df = cust.rfm_segmentation(shop.customers, shop.sales, as_of, best_is_high)
@@ -261,6 +263,7 @@ def purchase_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return cust.purchase_cadence(cust.purchase_intervals(cust.order_sequence(shop.customers, shop.orders)))
 
 
+@deletes_checkpoints
 def next_purchase_prediction(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     shop = Shop.read(spark, folder)
     df = cust.next_purchase_prediction(shop.customers, shop.orders, as_of)
@@ -268,6 +271,7 @@ def next_purchase_prediction(spark: SparkSession, folder: str, as_of=DATA_AS_OF)
     return _report(spark, folder, "next_purchase_prediction", df, sort=sort)
 
 
+@deletes_checkpoints
 def customer_360(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     shop = Shop.read(spark, folder).with_materialised_sales(_out(spark, folder, "customer_360_sales_lines"))
     clv = cust.customer_lifetime_value(shop.customers, shop.sales)
@@ -283,7 +287,7 @@ def orders_above_overall_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_above_customer_mean(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
-    return cust.orders_above_customer_mean(cust.order_revenue(shop.customers, shop.sales))
+    return cust.orders_above_customer_mean(shop.customers, shop.sales)
 
 
 # ---------------------------------------------------------------- product reports
@@ -306,6 +310,7 @@ def product_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return prod.product_rankings(_product_sales(spark, folder)[1])
 
 
+@deletes_checkpoints
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     df = prod.product_performance(_product_sales(spark, folder)[1])
     return _report(spark, folder, "product_performance", df, sort=["revenue_rank", "product_id"])
@@ -319,6 +324,7 @@ def category_median_revenue_approx(spark: SparkSession, folder: str) -> DataFram
     return prod.category_median_revenue_approx(_product_sales(spark, folder)[1])
 
 
+@deletes_checkpoints
 def market_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     return _report(spark, folder, "market_basket_pairs", prod.market_basket_pairs(shop.products, shop.sales))
@@ -386,6 +392,7 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- category reports
 
 
+@deletes_checkpoints
 def category_tree(spark: SparkSession, folder: str) -> DataFrame:
     df = cat.category_tree(Shop.read(spark, folder).hierarchy)
     return _report(spark, folder, "category_tree", df, sort=[F.col("full_path").asc_nulls_last(), "category_id"])
@@ -395,6 +402,7 @@ def category_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return cat.category_ancestors(Shop.read(spark, folder).hierarchy)
 
 
+@deletes_checkpoints
 def category_tree_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     df = cat.category_tree_sales_trend(shop.hierarchy, shop.products, shop.sales)
@@ -406,11 +414,10 @@ def category_subtree_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return cat.category_subtree_revenue(shop.hierarchy, shop.products, shop.sales)
 
 
-
-
 # ---------------------------------------------------------------- nightly run
 
 
+@deletes_checkpoints
 def nightly_analytics_run(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     """Load, validate and write the eight reports for ``folder``; an unfinished run is resumed."""
     root = _out(spark, folder, f"nightly/{as_of}")

@@ -4,7 +4,7 @@ The tree is expanded level by level from its roots: each round joins the childre
 the latest level, until a level is empty. A node is reached at most once because it
 has one parent, so nodes in cycles or below a missing parent are never reached and the
 loop always ends. The node table is a bounded dimension and is broadcast after a size
-check; lineage is cut with a checkpoint every few levels so deep trees keep small plans.
+check; every level is checkpointed, so deep trees keep small plans.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import broadcast_if_bounded
-from cartwheel.session import checkpoint_dir
+from cartwheel.session import checkpointed
 
 PATH_SEPARATOR = " > "
-_CHECKPOINT_EVERY = 8
 
 
 def expand_from(nodes: DataFrame, start: DataFrame) -> DataFrame:
@@ -28,7 +27,6 @@ def expand_from(nodes: DataFrame, start: DataFrame) -> DataFrame:
     A child's path is the parent's path, the separator and its name; a null on either
     side makes it null, as string concatenation does.
     """
-    spark = nodes.sparkSession
     children = broadcast_if_bounded(
         nodes.select(
             F.col("category_id").alias("_child"),
@@ -38,9 +36,7 @@ def expand_from(nodes: DataFrame, start: DataFrame) -> DataFrame:
     )
     levels = [start]
     frontier = start
-    depth = 0
     while True:
-        depth += 1
         nxt = frontier.join(children, frontier["category_id"] == children["_parent"], "inner").select(
             F.col("_child").alias("category_id"),
             F.col("_name").alias("category_name"),
@@ -49,11 +45,7 @@ def expand_from(nodes: DataFrame, start: DataFrame) -> DataFrame:
             "root_name",
             F.concat(F.col("ancestors"), F.array(F.col("_child"))).alias("ancestors"),
         )
-        if depth % _CHECKPOINT_EVERY == 0:
-            checkpoint_dir(spark)
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.cache()
+        nxt = checkpointed(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)

@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only after checking its size."""
+"""Join helpers: broadcasts of checked size, and joins that keep frequent keys out of one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # and are always joined by shuffle.
 DIMENSION_BROADCAST_ROWS = 200_000
 
+# A key is frequent when it holds more than 1/FREQUENT_KEYS of all rows, so there are
+# always fewer than FREQUENT_KEYS of them.
+FREQUENT_KEYS = 1_000
+
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave the join to Spark.
@@ -19,3 +23,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_key_totals(rows: DataFrame, totals: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``totals``, which has one row per ``key``.
+
+    ``count`` is the column of ``totals`` with the number of rows of the key. Totals of
+    frequent keys are broadcast (there are fewer than ``FREQUENT_KEYS`` at any data size),
+    so their rows stay where they are; only the other keys are shuffled.
+    """
+    all_rows = totals.agg(F.sum(count)).scalar()
+    share = F.col(count) * FREQUENT_KEYS
+    frequent = F.broadcast(totals.where(share > all_rows))
+    others = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(totals.where(share <= all_rows), key))

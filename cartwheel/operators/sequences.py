@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.session import checkpoint_dir
+from cartwheel.session import checkpointed
 
 
 def keyed_sequence(
@@ -43,10 +43,9 @@ def keyed_sequence(
     Rows with a null key form one group, like any other key.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_last() for c in (key, *order)]
-    ranged = df.repartitionByRange(n_parts, *sort).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n_parts, *sort))
     ranged = ranged.withColumn("_part", F.spark_partition_id())
 
     within = [F.col(c).asc_nulls_last() for c in order]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import months_since
 from cartwheel.functions.money import MONEY, exact_ratio, round_money, rounded_sqrt_of_ratio
 from cartwheel.operators.approx_tiles import approx_tiles
+from cartwheel.operators.joins import join_key_totals
 from cartwheel.operators.ordering import add_rank, add_tiles
 from cartwheel.operators.sequences import keyed_sequence
 from cartwheel.sources.canonical import completed_orders
@@ -173,15 +174,26 @@ def cohort_sizes(orders: DataFrame) -> DataFrame:
 
 
 def cohort_active_customers(orders: DataFrame) -> DataFrame:
-    """Distinct buyers per cohort and month offset, beside the cohort size."""
-    active = cohort_activity(orders).groupBy("cohort_month", "months_since_cohort").agg(
-        F.count_distinct("customer_id").alias("active_customers")
-    )
-    # One row per calendar month that has a cohort: bounded by the calendar span, not by
-    # order volume, so it is broadcast without a counting pass over the orders.
-    sizes = F.broadcast(cohort_sizes(orders))
-    return active.join(sizes, "cohort_month", "inner").select(
-        "cohort_month", "months_since_cohort", "active_customers", "cohort_size"
+    """Distinct buyers per cohort and month offset, beside the cohort size.
+
+    Orders are first reduced to one row per customer and month, so a customer with a large
+    share of all orders costs no more than any other. Every customer has one row in their
+    cohort month: the count at offset 0 is the cohort size.
+    """
+    months = _cohort_orders(orders).select("customer_id", F.trunc("order_date", "month").alias("activity_month"))
+    first = F.min("activity_month").over(Window.partitionBy("customer_id"))
+    active = (
+        months.distinct()
+        .withColumn("cohort_month", first)
+        .groupBy("cohort_month", months_since("activity_month", "cohort_month").alias("months_since_cohort"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    at_start = F.when(F.col("months_since_cohort") == 0, F.col("active_customers"))
+    return active.select(
+        "cohort_month",
+        "months_since_cohort",
+        "active_customers",
+        F.max(at_start).over(Window.partitionBy("cohort_month")).alias("cohort_size"),
     )
 
 
@@ -471,13 +483,16 @@ def orders_above_overall_mean(orders_with_revenue: DataFrame) -> DataFrame:
     return o.where(F.col("order_revenue") * count > total).select("order_id", "customer_id", "order_revenue")
 
 
-def orders_above_customer_mean(orders_with_revenue: DataFrame) -> DataFrame:
+def orders_above_customer_mean(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Completed orders whose revenue exceeds their own customer's exact mean order revenue."""
-    o = orders_with_revenue
+    o = order_totals(sales).select("order_id", "customer_id", "order_revenue")
     per = o.groupBy("customer_id").agg(
-        F.sum("order_revenue").alias("_s"), F.count("order_revenue").alias("_n")
+        F.sum("order_revenue").alias("_s"),
+        F.count("order_revenue").alias("_n"),
+        F.count(F.lit(1)).alias("_orders"),
     )
-    j = o.join(per, "customer_id", "inner")
+    known = per.join(customers.select("customer_id"), "customer_id", "left_semi")
+    j = join_key_totals(o, known, "customer_id", "_orders")
     return j.where(F.col("order_revenue") * F.col("_n") > F.col("_s")).select(
         "order_id",
         "customer_id",

@@ -86,13 +86,14 @@ def daily_moving_metrics(daily: DataFrame, short: int = 7, long: int = 30, lag:
     )
 
 
-def daily_sales_trends(sales: DataFrame) -> DataFrame:
-    """Daily revenue with 7- and 30-row moving means, month-to-date total and week-on-week growth.
+def daily_sales_trends(sales: DataFrame, short: int = 7, long: int = 30, lag: int = 7) -> DataFrame:
+    """Daily revenue with two row-based moving means, month-to-date total and growth over ``lag`` rows.
 
-    Growth compares the rounded day revenue with the unrounded revenue seven sales days
-    earlier; it is null when that value is missing or zero.
+    Growth compares the rounded day revenue with the unrounded revenue ``lag`` sales days
+    earlier; it is null when that value is missing or zero. Column names are those of the
+    default lengths.
     """
-    d = _with_moving_metrics(daily_sales(sales), 7, 30, 7)
+    d = _with_moving_metrics(daily_sales(sales), short, long, lag)
     rounded = round_money("daily_revenue")
     growth = exact_ratio(rounded - F.col("revenue_7_rows_ago"), "revenue_7_rows_ago", 2, multiplier=100)
     return d.select(
@@ -231,13 +232,16 @@ def sales_forecast(products: DataFrame, sales: DataFrame, horizon: int = 3) -> D
 
 
 def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """Lines pre-aggregated to (order, category): the cube then expands far fewer rows.
+    """Sales per (customer, category, month), with the customer's country.
 
-    An order has one buyer, country and month, so those ride along with the order key.
-    Products are broadcast after a size check; customers are joined at order level.
+    Orders are counted before the cube expands its rows, since an order has one buyer,
+    country and month: ``category_orders`` counts it once in each of its categories and
+    ``orders`` in the first of them only, so sums of the two are the distinct orders of
+    cells with a category and of cells over all categories. The sales lines arrive
+    partitioned by order, which the first two steps keep.
     """
     p = broadcast_if_bounded(products.select("product_id", "category"))
-    per_order_cat = (
+    per_order = (
         sales.join(p, "product_id", "inner")
         .groupBy("order_id", "customer_id", "order_date", "category")
         .agg(
@@ -246,8 +250,19 @@ def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
             F.count("line_revenue").alias("nrev"),
         )
     )
-    c = customers.select("customer_id", "country")
-    return per_order_cat.join(c, "customer_id", "inner").withColumn("order_month", year_month("order_date"))
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+    per_customer = (
+        per_order.withColumn("_first", (place == 1).cast("long"))
+        .groupBy("customer_id", "category", year_month("order_date").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("category_orders"),
+            F.sum("_first").alias("orders"),
+            F.sum("units").alias("units"),
+            F.sum("rev").alias("rev"),
+            F.sum("nrev").alias("nrev"),
+        )
+    )
+    return per_customer.join(customers.select("customer_id", "country"), "customer_id", "inner")
 
 
 def _with_sentinel(cube_in: DataFrame) -> DataFrame:
@@ -263,20 +278,23 @@ def _with_sentinel(cube_in: DataFrame) -> DataFrame:
     return cube_in.unionByName(sentinel)
 
 
-def _grouped_report(grouped, distinct_orders, distinct_customers) -> DataFrame:
+def _grouped_report(grouped, distinct_customers) -> DataFrame:
     g = grouped.agg(
-        distinct_orders.alias("total_orders"),
+        F.sum("category_orders").alias("_category_orders"),
+        F.sum("orders").alias("_orders"),
         distinct_customers.alias("unique_customers"),
         F.sum("units").cast("long").alias("total_units_sold"),
         F.sum("rev").alias("_rev"),
         F.sum("nrev").alias("_nrev"),
-        F.count("order_id").alias("_real"),
         F.grouping("category").cast("int").alias("category_grouping"),
         F.grouping("country").cast("int").alias("country_grouping"),
         F.grouping("order_month").cast("int").alias("month_grouping"),
     )
     grand_total = (F.col("category_grouping") + F.col("country_grouping") + F.col("month_grouping")) == 3
-    return g.where((F.col("_real") > 0) | grand_total)
+    orders = F.when(F.col("category_grouping") == 0, F.col("_category_orders")).otherwise(F.col("_orders"))
+    return g.where((F.col("_category_orders") > 0) | grand_total).withColumn(
+        "total_orders", F.coalesce(orders, F.lit(0))
+    )
 
 
 def _label(df: DataFrame, orders_type: str = "long") -> DataFrame:
@@ -300,7 +318,6 @@ def sales_cube(customers: DataFrame, products: DataFrame, sales: DataFrame) -> D
     cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
-        F.count_distinct("order_id"),
         F.count_distinct("customer_id"),
     )
     return _label(g)
@@ -311,7 +328,6 @@ def sales_rollup(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
     cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.rollup("category", "country", "order_month"),
-        F.count_distinct("order_id"),
         F.count_distinct("customer_id"),
     )
     return _label(g)
@@ -326,15 +342,14 @@ def _hll_count(col: str):
 
 
 def sales_cube_approx(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sales cube with distinct order and customer counts from HLL sketches.
+    """The sales cube with distinct customer counts from HLL sketches.
 
     Sketches are ordinary (mergeable) aggregates, so the cube needs no distinct-count
-    rewrite; sums and means stay exact.
+    rewrite; orders, sums and means stay exact.
     """
     cube_in = _with_sentinel(_cube_input(customers, products, sales))
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
-        _hll_count("order_id"),
         _hll_count("customer_id"),
     )
     return _label(g, "double")

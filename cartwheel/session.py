@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Checkpoint folders made by the report that is running in this thread.
+_checkpoints: ContextVar[list[str] | None] = ContextVar("checkpoints", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -28,6 +34,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved in the shared checkpoint folder, its partitions and their order unchanged."""
+    checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    made = _checkpoints.get()
+    if made is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
+def deletes_checkpoints(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator of a job that returns a written table: delete the checkpoints it made on the way."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _checkpoints.set(made)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _checkpoints.reset(token)
+            for folder in made:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which report tables are written: the session's warehouse folder."""
     root = spark.conf.get("spark.sql.warehouse.dir")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel import jobs
 from cartwheel.plans import nightly
 from cartwheel.plans import sales as sal
+from cartwheel.session import checkpoint_dir
 from cartwheel.sources import incremental as inc
 from cartwheel.sources import signups as sig
 from cartwheel.sources.canonical import current_orders
@@ -262,3 +263,24 @@ def test_customer_360_equals_its_three_reports(spark):
             p.customer_status if p else None, p.predicted_next_order_date if p else None,
         )
     assert got == want
+
+
+def test_reports_leave_no_checkpoints_and_keep_their_row_order(spark):
+    folder = data_dir("sf0.001")
+    base = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(base))
+    rows = jobs.customer_lifetime_value(spark, folder).collect()
+    jobs.category_tree(spark, folder).collect()
+    assert {d for d in os.listdir(base) if not d.startswith(".")} <= before
+    assert rows == sorted(rows, key=lambda r: (r.clv_rank, r.customer_id))
+
+
+def test_daily_trends_with_other_lengths(spark):
+    days = [(1, 7, "2024-01-01", "10.00"), (2, 7, "2024-01-02", "20.00"), (3, 8, "2024-01-05", "50.00")]
+    sales = spark.createDataFrame(days, "order_id long, customer_id long, day string, revenue string").select(
+        "order_id", "customer_id", F.col("day").cast("date").alias("order_date"),
+        F.col("revenue").cast("decimal(38,6)").alias("line_revenue"),
+    )
+    rows = sorted(sal.daily_sales_trends(sales, short=1, long=2, lag=1).collect())
+    found = [(r.moving_avg_7day, r.moving_avg_30day, r.week_over_week_growth_pct) for r in rows]
+    assert found == [(10, 10, None), (20, 15, 100), (50, 35, 150)]

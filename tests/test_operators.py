@@ -12,8 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import exact_ratio, line_revenue, rounded_sqrt_of_ratio
+from cartwheel.operators.joins import join_key_totals
 from cartwheel.operators.ordering import add_rank, add_tiles
 from cartwheel.operators.sequences import keyed_sequence
+from cartwheel.plans.products import category_median_revenue_approx
 
 
 def _rows_with_hot_key(n=600, seed=7):
@@ -213,3 +215,22 @@ def test_category_tree_sales_trend_by_hand(spark):
         (3, feb): (D("0.00"), D("0.00"), D("0.00")),
         (3, mar): (D("1.00"), D("0.00"), D("1.00")),
     }
+
+
+def test_join_key_totals_equals_a_plain_join(spark):
+    # Key 1 holds half of the rows; keys 2 to 2001 have one row each; null and -1 have no total.
+    rows = spark.range(4000).select(
+        F.when(F.col("id") < 2000, 1).when(F.col("id") < 3998, F.col("id") - 1998).when(F.col("id") == 3998, -1).alias("k"),
+        "id",
+    )
+    totals = rows.where("k > 0").groupBy("k").agg(F.sum("id").alias("s"), F.count("id").alias("n"))
+    joined = join_key_totals(rows, totals, "k", "n")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, rows.join(totals, "k").collect()))
+
+
+def test_approximate_median_is_a_stored_value_beyond_double_precision(spark):
+    big = Decimal("72000000001.123457")
+    rows = [(None, big), (None, None), ("a", Decimal("1.000001"))]
+    df = spark.createDataFrame(rows, "category string, total_revenue decimal(38,6)")
+    found = {tuple(r) for r in category_median_revenue_approx(df).collect()}
+    assert found == {(None, big, 1), ("a", Decimal("1.000001"), 1)}

@@ -2,7 +2,7 @@
 
 * Current orders: per ``order_id`` the row with the greatest ``loaded_at``. Rows that
   share both are identical, so taking the maximum of the whole row as a struct (led by
-  ``loaded_at``) is exact and runs as a partial-then-final hash aggregate: no sort, and
+  ``loaded_at``) is exact. It runs as a partial-then-final aggregate over sorted rows, and
   a re-sent order never costs more than one row per map task.
 * Clean lines: order lines with exact repeats counted once and every ``order_item_id``
   that has two different rows set aside. One aggregate keyed by ``order_item_id``

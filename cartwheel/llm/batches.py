@@ -52,15 +52,21 @@ def held(key: Any, make: Callable[[], Any]) -> Any:
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument; emptied when it holds ``limit`` of them."""
+    """Results of ``compute`` by argument, at most ``limit`` of them.
+
+    Half of the room is for new results. When it is full, those become the older half, from
+    which only what is asked for again comes back, so frequent arguments stay known.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half = compute, limit // 2
+        self.older: dict[Any, Any] = {}
 
     def __missing__(self, key: Any) -> Any:
-        value = self.compute(key)
-        if len(self) >= self.limit:
+        value = self.older[key] if key in self.older else self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

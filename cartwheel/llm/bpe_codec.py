@@ -34,7 +34,8 @@ class BpeCodec:
             plain = name[: -len(v.end)] + END if v.end and name.endswith(v.end) and name != v.end else name
             self.suffixes.add_word(plain, (token, len(plain)))
         self.suffixes.make_automaton()
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.edge = lru_cache(None)(self._edge)  # no more entries than the vocabulary has edges
+        self.may_follow = lru_cache(1 << 19)(self._may_follow)
         self.by_word = Memo(self._word, 250_000)
         self.by_chunk = Memo(self._chunk, 250_000)
 
@@ -52,7 +53,7 @@ class BpeCodec:
         """Whether merging leaves ``a`` and ``b`` side by side: replay both sides of the seam
         in rank order and see whether a merge across it comes first. Of equal ranks, the left
         merge comes first."""
-        left, right = self._edge(a, 1), self._edge(b, 0)
+        left, right = self.edge(a, 1), self.edge(b, 0)
         i = j = 0
         while True:
             (x, x_taken), (y, y_taken) = left[i], right[j]
@@ -67,21 +68,20 @@ class BpeCodec:
                 j += 1
 
     def _word(self, word: str) -> bytes:
-        text = "".join([self.vocabulary.letters[b] for b in word.encode("utf-8")]) + END
-        last: list[tuple[int, int]] = [(-1, 0)] + [(-1, -1)] * len(text)  # token, length
+        text = self.vocabulary.spelled(word) + END
+        # The last token of the prefix that ends at each place, and its length; 0 where unknown.
+        last, sizes = [0] * len(text), [0] * len(text)
+        may_follow = self.may_follow
         for at, (token, size) in self.suffixes.iter(text):
-            end = at + 1
-            if last[end][1] < 0:
-                previous, known = last[end - size]
-                if end == size or known > 0 and self.may_follow(previous, token):
-                    last[end] = token, size
-        ids, end = array("I"), len(text)
-        while end:
-            token, size = last[end]
-            ids.append(token)
-            end -= size
-        ids.reverse()
-        return ids.tobytes()
+            if not sizes[at]:
+                before = at - size
+                if before < 0 or sizes[before] and may_follow(last[before], token):
+                    last[at], sizes[at] = token, size
+        ids, at = [], len(text) - 1
+        while at >= 0:
+            ids.append(last[at])
+            at -= sizes[at]
+        return array("I", ids[::-1]).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         return b"".join(array("I", [w]).tobytes() if isinstance(w, int) else self.by_word[w] for w in self.vocabulary.words(chunk))

@@ -53,12 +53,16 @@ class Vocabulary:
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(spec["model"]["merges"]):
             self.merges[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
-        self.letters = byte_letters()
-        self.inner = [self.ids[c] for c in self.letters]
-        self.last = [self.ids[c + self.end] for c in self.letters]
+        letters = byte_letters()
+        self._letters = dict(enumerate(letters))
+        self.inner = [self.ids[c] for c in letters]
+        self.last = [self.ids[c + self.end] for c in letters]
 
     def words(self, chunk: str) -> Iterator[str | int]:
         """The normalised words of a chunk; special tokens in it come as their ids."""
+        if chunk.isascii() and chunk.isalpha():
+            yield chunk.lower()
+            return
         for part in self._special.split(chunk) if "<" in chunk else (chunk,):
             if part in self.special:
                 yield self.special[part]
@@ -66,6 +70,10 @@ class Vocabulary:
                 # One capital sigma has one small form here, wherever it stands.
                 yield from WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
 
+    def spelled(self, word: str) -> str:
+        """The word as tokens spell it: one printable character for each byte."""
+        return word.encode("utf-8").decode("latin-1").translate(self._letters)
+
     def symbols(self, word: str) -> list[int]:
         """The ids that merging starts from: one for each byte, the last with the word's end."""
         raw = word.encode("utf-8")

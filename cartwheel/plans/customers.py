@@ -19,7 +19,8 @@ from cartwheel.operators.approx_tiles import approx_tiles
 from cartwheel.operators.joins import join_key_totals
 from cartwheel.operators.ordering import add_rank, add_tiles
 from cartwheel.operators.sequences import keyed_sequence
-from cartwheel.sources.canonical import completed_orders
+from cartwheel.sources.canonical import orders_with_status
+from cartwheel.sources.schemas import COMPLETED
 
 # RFM labels; the first matching rule wins (scores are tiles 1 to 5).
 RFM_RULES = [
@@ -141,24 +142,25 @@ def customer_lifetime_value(customers: DataFrame, sales: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------- cohorts
+# Where a report reads orders, ``status`` is the one that it counts, by default completed orders.
 
 
-def _cohort_orders(orders: DataFrame) -> DataFrame:
-    return completed_orders(orders).where(
+def _cohort_orders(orders: DataFrame, status: str) -> DataFrame:
+    return orders_with_status(orders, status).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
 
 
-def customer_cohorts(orders: DataFrame) -> DataFrame:
+def customer_cohorts(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Month of each customer's first completed order."""
-    first = _cohort_orders(orders).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    first = _cohort_orders(orders, status).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     return first.withColumn("cohort_month", F.trunc("first_order_date", "month"))
 
 
-def cohort_activity(orders: DataFrame) -> DataFrame:
+def cohort_activity(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Per completed order: the buyer's cohort month, the order's month and months between."""
-    cohorts = customer_cohorts(orders).select("customer_id", "cohort_month")
-    o = _cohort_orders(orders).select("order_id", "customer_id", "order_date")
+    cohorts = customer_cohorts(orders, status).select("customer_id", "cohort_month")
+    o = _cohort_orders(orders, status).select("order_id", "customer_id", "order_date")
     return o.join(cohorts, "customer_id", "inner").select(
         "order_id",
         "customer_id",
@@ -168,19 +170,19 @@ def cohort_activity(orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_sizes(orders: DataFrame) -> DataFrame:
+def cohort_sizes(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Customers per first-purchase month."""
-    return customer_cohorts(orders).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return customer_cohorts(orders, status).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
 
 
-def cohort_active_customers(orders: DataFrame) -> DataFrame:
+def cohort_active_customers(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Distinct buyers per cohort and month offset, beside the cohort size.
 
     Orders are first reduced to one row per customer and month, so a customer with a large
     share of all orders costs no more than any other. Every customer has one row in their
     cohort month: the count at offset 0 is the cohort size.
     """
-    months = _cohort_orders(orders).select("customer_id", F.trunc("order_date", "month").alias("activity_month"))
+    months = _cohort_orders(orders, status).select("customer_id", F.trunc("order_date", "month").alias("activity_month"))
     first = F.min("activity_month").over(Window.partitionBy("customer_id"))
     active = (
         months.distinct()
@@ -197,9 +199,9 @@ def cohort_active_customers(orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(orders: DataFrame) -> DataFrame:
+def cohort_retention(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Share of each first-purchase cohort that orders again N calendar months later."""
-    a = cohort_active_customers(orders)
+    a = cohort_active_customers(orders, status)
     return a.select(
         "cohort_month",
         "months_since_cohort",
@@ -211,7 +213,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def cohort_revenue_retention(orders: DataFrame, sales: DataFrame) -> DataFrame:
+def cohort_revenue_retention(orders: DataFrame, sales: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Revenue a first-purchase cohort brings N calendar months later, against its first month.
 
     Completed orders and sales lines are reduced to one row per customer and month in a
@@ -224,7 +226,7 @@ def cohort_revenue_retention(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """
     month = F.trunc("order_date", "month").alias("activity_month")
     keyed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-    ordered = _cohort_orders(orders).select("customer_id", month, F.lit(None).cast(MONEY).alias("line_revenue"))
+    ordered = _cohort_orders(orders, status).select("customer_id", month, F.lit(None).cast(MONEY).alias("line_revenue"))
     sold = sales.where(keyed).select("customer_id", month, F.col("line_revenue").cast(MONEY))
     # Every sales line belongs to a completed order, so the union covers no extra months.
     per_month = ordered.unionByName(sold).groupBy("customer_id", "activity_month").agg(
@@ -372,9 +374,9 @@ def rfm_segment_summary(segmented: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- purchase cadence
 
 
-def order_sequence(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def order_sequence(customers: DataFrame, orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Each completed order beside the same customer's previous and next order dates."""
-    o = completed_orders(orders).where(F.col("order_date").isNotNull())
+    o = orders_with_status(orders, status).where(F.col("order_date").isNotNull())
     o = o.select("order_id", "customer_id", "order_date").join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
@@ -429,14 +431,16 @@ def purchase_cadence(intervals: DataFrame) -> DataFrame:
     )
 
 
-def next_purchase_prediction(customers: DataFrame, orders: DataFrame, as_of=None, min_orders: int = 2) -> DataFrame:
+def next_purchase_prediction(
+    customers: DataFrame, orders: DataFrame, as_of=None, min_orders: int = 2, status: str = COMPLETED
+) -> DataFrame:
     """For repeat buyers: gap statistics, predicted next order date and churn status.
 
     Idle days above mean + deviation mean 'Overdue - High Churn Risk', above the mean
     'Due for Reorder', otherwise 'On Track'. With a single gap the deviation is null and
     the customer is never overdue.
     """
-    cadence = purchase_cadence(purchase_intervals(order_sequence(customers, orders)))
+    cadence = purchase_cadence(purchase_intervals(order_sequence(customers, orders, status)))
     c = customers.select("customer_id", "customer_name")
     rows = cadence.where(F.col("total_orders") >= min_orders).join(c, "customer_id", "inner")
     a, s = F.col("avg_days_between_orders"), F.col("stddev_days_between_orders")

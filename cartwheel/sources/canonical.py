@@ -65,16 +65,16 @@ def conflicting_line_keys(order_items: DataFrame) -> DataFrame:
     return v.where(F.col("order_item_id").isNull() | ~F.col("_same")).select("order_item_id")
 
 
-def completed_orders(orders: DataFrame) -> DataFrame:
-    """Current orders whose status is exactly ``Completed``."""
-    return orders.where(F.col("order_status") == F.lit(COMPLETED))
+def orders_with_status(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Current orders whose status is exactly ``status``."""
+    return orders.where(F.col("order_status") == F.lit(status))
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Clean lines of completed current orders, with buyer, date and net revenue.
+def sales_lines(lines: DataFrame, orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Clean lines of the current orders with one status, with buyer, date and net revenue.
 
     ``lines`` are clean lines and ``orders`` current orders. The join is a shuffle join
     on ``order_id``; an order has a bounded number of lines, so no key is hot.
     """
-    o = completed_orders(orders).select("order_id", "customer_id", "order_date")
+    o = orders_with_status(orders, status).select("order_id", "customer_id", "order_date")
     return lines.join(o, "order_id", "inner").withColumn("line_revenue", line_revenue())

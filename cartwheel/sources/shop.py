@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources import canonical
 from cartwheel.sources.readers import read_source
+from cartwheel.sources.schemas import COMPLETED
 
 
 @dataclass
@@ -19,15 +20,18 @@ class Shop:
     Build it with :meth:`read` from a folder of Parquet files, or with
     :meth:`from_frames` from canonical DataFrames (as the nightly run does after its
     loads, so reports reuse the written tables instead of deduplicating again).
+    ``status`` is the order status that counts as a sale: ``Shop.read(spark, folder,
+    status="Returned").sales`` lets every sales report tell what was returned.
     """
 
     spark: SparkSession
     folder: str | None = None
     frames: dict = field(default_factory=dict)
+    status: str = COMPLETED
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Shop":
-        return cls(spark, folder)
+    def read(cls, spark: SparkSession, folder: str, status: str = COMPLETED) -> "Shop":
+        return cls(spark, folder, status=status)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Shop":
@@ -69,10 +73,10 @@ class Shop:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Clean lines of completed current orders, with net revenue."""
+        """Clean lines of the current orders that count as sales, with net revenue."""
         if "sales" in self.frames:
             return self.frames["sales"]
-        return canonical.sales_lines(self.lines, self.orders)
+        return canonical.sales_lines(self.lines, self.orders, self.status)
 
     def with_materialised_sales(self, path: str) -> "Shop":
         """A copy whose sales lines are written to ``path`` once and read from there.
@@ -86,4 +90,4 @@ class Shop:
         frames.update(customers=self.customers, products=self.products, category_hierarchy=self.hierarchy,
                       orders=self.orders, lines=self.lines)
         frames["sales"] = write_table(self.sales, path)
-        return Shop(self.spark, self.folder, frames)
+        return Shop(self.spark, self.folder, frames, self.status)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
+from cartwheel.plans import customers as cust
 from cartwheel.plans import nightly
 from cartwheel.plans import sales as sal
 from cartwheel.session import checkpoint_dir
@@ -275,6 +276,24 @@ def test_reports_leave_no_checkpoints_and_keep_their_row_order(spark):
     assert rows == sorted(rows, key=lambda r: (r.clv_rank, r.customer_id))
 
 
+def test_reports_on_another_order_status(spark):
+    """A report on returned orders equals the usual one after the two statuses change places."""
+    folder = data_dir("sf0.001")
+    returned = Shop.read(spark, folder, status="Returned")
+    status = F.col("order_status")
+    swapped = F.when(status == "Returned", "Completed").when(status == "Completed", "Returned").otherwise(status)
+    usual = Shop.read(spark, folder)
+    usual = Shop.from_frames(spark, orders=usual.orders.withColumn("order_status", swapped), lines=usual.lines)
+    lines = returned.sales.select("order_item_id", "line_revenue").collect()
+    assert lines and Counter(lines) == Counter(usual.sales.select("order_item_id", "line_revenue").collect())
+    for report in (
+        lambda orders, **named: cust.cohort_retention(orders, **named),
+        lambda orders, **named: cust.next_purchase_prediction(returned.customers, orders, jobs.DATA_AS_OF, **named),
+    ):
+        rows = report(returned.orders, status="Returned").collect()
+        assert rows and Counter(rows) == Counter(report(usual.orders).collect())
+
+
 def test_daily_trends_with_other_lengths(spark):
     days = [(1, 7, "2024-01-01", "10.00"), (2, 7, "2024-01-02", "20.00"), (3, 8, "2024-01-05", "50.00")]
     sales = spark.createDataFrame(days, "order_id long, customer_id long, day string, revenue string").select(

@@ -2,8 +2,10 @@
 
 A run of ``K`` characters is an anchor if the smallest hash among its inner runs of ``S``
 characters is the first or the last. That depends on the run alone, so an edit elsewhere
-leaves it an anchor. A fingerprint holds a document's anchors with the smallest hashes and
-where each first stands; two fingerprints are alike as far as they share anchors in order.
+leaves it an anchor. A fingerprint holds a fixed fraction of a document's anchors, those with
+the smallest hashes, in the order of the text, so it grows with the text; of short documents it
+holds more, up to all. Two fingerprints are alike as far as they share anchors in order. A digest
+of the whole text shows edits that fall between the anchors held.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from cartwheel.llm.batches import map_batches
 from cartwheel.llm.scratch import Scratch
 
-K, S, ANCHORS = 16, 6, 48
+K, S = 16, 6
+#: A fingerprint has all anchors with a hash below ``CUT`` (an eighth of them), and the ``LEAST`` smallest in any case.
+LEAST, CUT = 96, 1 << 29
 BLOCK = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,8 +34,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The text's anchors with the smallest 32-bit hashes, at most ``ANCHORS``, and their first places."""
+def anchors(text: str) -> np.ndarray:
+    """32-bit hashes of the anchors that stand for the text, in the order of their first places."""
     best, places = np.empty(0, np.uint32), np.empty(0, np.uint32)
     for at in range(0, max(1, len(text) - K + 1), BLOCK):
         letters = np.frombuffer(text[at : at + BLOCK + K - 1].encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -53,36 +57,43 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
         found = sum(mixed(inner[where + i] + np.uint64(i)) for i in (*range(0, width - 1, S), width - 1))
         found = (mixed(found) >> np.uint64(32)).astype(np.uint32) if len(where) else np.empty(0, np.uint32)
         best, first = np.unique(np.concatenate([best, found]), return_index=True)
-        best, places = best[:ANCHORS], np.concatenate([places, (where + at).astype(np.uint32)])[first[:ANCHORS]]
-    if not len(best) and text:  # too short for anchors: the text as a whole is one
-        best = np.frombuffer(hashlib.sha256(text.encode("utf-8")).digest()[:4], np.uint32)
-        places = np.zeros(1, np.uint32)
-    return best, places
+        n = max(LEAST, int(np.searchsorted(best, CUT)))
+        best, places = best[:n], np.concatenate([places, (where + at).astype(np.uint32)])[first[:n]]
+    return best[np.argsort(places)]
 
 
 def fingerprint(text: str) -> str:
     """The text's fingerprint; equal for equal texts and empty for an empty one."""
-    return b64encode(np.stack(anchors(text), axis=1).astype("<u4").tobytes()).decode("ascii")
+    if not text:
+        return ""
+    digest = hashlib.sha256(text.encode("utf-8")).digest()[:8]
+    return b64encode(digest + anchors(text).astype("<u4").tobytes()).decode("ascii")
+
+
+def whole_up_to(hashes: np.ndarray) -> int:
+    """The hash up to which a fingerprint has all anchors of its text."""
+    return 2**32 - 1 if len(hashes) < LEAST else max(int(hashes.max()), CUT - 1)
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share (0 to 1) of two texts' anchors that both have, in the same order."""
+    """Estimated share (0 to 1) of two texts' anchors that both have, in the same order; 1 only for equal texts."""
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
-    (x, at_x), (y, at_y) = (np.frombuffer(b64decode(s), "<u4").reshape(-1, 2).T for s in (a, b))
-    # Either sketch is whole up to its largest hash, so both are compared up to the smaller one.
-    top = min([int(s[-1]) for s in (x, y) if len(s) == ANCHORS], default=2**32)
-    both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    inside = both <= top
-    if not inside.any():
+    x, y = (np.frombuffer(b64decode(s), "<u4")[2:] for s in (a, b))
+    top = min(whole_up_to(x), whole_up_to(y))
+    x, y = x[x <= top], y[y <= top]
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    if not len(i):
         return 0.0
     rising: list[int] = []  # longest run of shared anchors whose places rise in both texts
-    for place in at_y[j[inside]][np.argsort(at_x[i[inside]], kind="stable")].tolist():
+    for place in j[np.argsort(i)].tolist():
         k = bisect_left(rising, place)
         rising[k : k + 1] = [place]
-    return min(1.0, 2 * len(rising) / (int((x <= top).sum()) + int((y <= top).sum())))
+    # The texts differ, so at least one anchor in all counts as different, held or not.
+    one = (top + 1) / 2**32
+    return min(2 * len(rising), len(x) + len(y) - one) / (len(x) + len(y))
 
 
 def with_half_of(text: str, other: str) -> str:

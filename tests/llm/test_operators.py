@@ -106,6 +106,20 @@ def test_fingerprints_follow_edits(spark):
     assert all(0.3 < found[i].near_edited < 0.7 and found[i].near_next < 0.2 for i in range(len(ODD), len(texts) - 1))
 
 
+def test_fingerprints_of_long_texts_show_shared_passages_and_small_edits():
+    def unlike(seed, n):  # made-up words, so that texts share nothing by chance
+        draw = random.Random(seed)
+        return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+
+    for seed in range(20):
+        words, passage = unlike(seed, 6000), unlike(100 + seed, 60)
+        mark = fingerprint(" ".join(words))
+        with_passage = fingerprint(" ".join(words[:2000] + passage + words[2000:]))
+        assert 0 < likeness(with_passage, fingerprint(" ".join(unlike(200 + seed, 5000) + passage))) < 0.05
+        assert 0.97 < likeness(mark, with_passage) < 1
+        assert 0.99 < likeness(mark, fingerprint(" ".join(words[:3000] + ["changed"] + words[3001:]))) < 1
+
+
 def shingle_set(text):
     words = text.split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}

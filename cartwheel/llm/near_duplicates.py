@@ -3,8 +3,10 @@
 A document's shingles are runs of five words, weighted by how often they occur. Each sends
 out a Poisson process of arrivals at a rate of its weight, every arrival hits one register,
 and a register keeps the shingle that arrived first. Two documents agree in a register with
-the probability Jaccard similarity of their shingles. Documents that agree in a whole band
-of registers are compared by their shingles themselves.
+the probability Jaccard similarity of their shingles. A second signature gives every distinct
+shingle the weight 1, so that documents which differ in how often a line repeats are found too.
+Documents that agree in a whole band of registers, in either signature, are compared by their
+distinct shingles themselves.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from cartwheel.llm.scratch import Scratch
 
 SHINGLE = 5
 SIMILAR = 0.8
-#: Of two documents with a similarity of 0.8, all bands miss 1 pair in 2800.
+#: Of two documents whose distinct shingles have a similarity of 0.8, all bands miss 1 pair in 2800.
 BANDS, ROWS = 20, 5
 #: Documents compared with one leader in one task, and with as many others in one task.
 TOGETHER, BLOCK = 100, 256
@@ -97,6 +99,25 @@ def signatures(shingles: list[np.ndarray], registers: int = BANDS * ROWS) -> np.
     return winner.reshape(-1, registers)
 
 
+def band_keys(shingles: list[np.ndarray]) -> np.ndarray:
+    """Keys (document x band) of the bands of the documents' signatures."""
+    marks = signatures(shingles)
+    bands = mixed(np.arange(BANDS, dtype=np.uint64))[None, :].repeat(len(shingles), 0)
+    for i in range(ROWS):
+        bands = mixed(bands * ODD + marks[:, i::ROWS])
+    return bands.view(np.int64)
+
+
+def all_bands(shingles: list[np.ndarray]) -> list[list[int]]:
+    """Each document's band keys from both signatures, which are the same if no shingle repeats."""
+    found = band_keys(shingles).tolist()
+    distinct = [np.unique(s) for s in shingles]
+    repeats = [i for i, s in enumerate(shingles) if len(distinct[i]) < len(s)]
+    for i, more in zip(repeats, band_keys([distinct[i] for i in repeats]).tolist()):
+        found[i] = sorted({*found[i], *more})
+    return found
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """Digest of each text's words and its band keys, for columns id and text."""
 
@@ -107,11 +128,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             words = [shingler.words(t or "") for t in texts]
             # Texts without any word are copies only of texts that are the same to the letter.
             digests = [hashlib.md5(w.tobytes() if len(w) else b"-" + (t or "").encode("utf-8")).digest() for w, t in zip(words, texts)]
-            marks = signatures([joined(w) for w in words])
-            bands = mixed(np.arange(BANDS, dtype=np.uint64))[None, :].repeat(len(texts), 0)
-            for i in range(ROWS):
-                bands = mixed(bands * ODD + marks[:, i::ROWS])
-            return keys, digests, [b if len(w) else [] for b, w in zip(bands.view(np.int64).tolist(), words)]
+            return keys, digests, [b if len(w) else [] for b, w in zip(all_bands([joined(w) for w in words]), words)]
 
         return work
 

@@ -148,6 +148,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(odd) == len(ODD) and odd[5].class_id == 4 and odd[1].class_id == 0 and odd[3].kept
 
 
+def test_near_duplicates_with_a_line_repeated_more_often(spark):
+    texts = []
+    for i in range(40):
+        words = prose(1000 + i, 200).split()
+        texts += [" ".join(words), " ".join(words[:100] + words[90:100] * 40 + words[100:])]
+    assert all(len(shingle_set(a) & shingle_set(b)) > 0.9 * len(shingle_set(a) | shingle_set(b)) for a, b in zip(texts[::2], texts[1::2]))
+    with Scratch(spark) as scratch:
+        found = by_id(duplicate_classes(documents(spark, texts), scratch))
+        assert [found[i].class_id for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(20, 16))

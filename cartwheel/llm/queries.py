@@ -1,6 +1,7 @@
 """Each operator over a whole table: ``(spark, folder)`` to a DataFrame.
 
-``folder`` holds documents.parquet, labels.parquet, embeddings.parquet and pages.parquet.
+``folder`` holds documents.parquet, labels.parquet, embeddings.parquet, pages.parquet,
+conversations.parquet and benchmark.parquet.
 Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,6 +14,7 @@ from cartwheel.llm.bpe_codec import encode_texts
 from cartwheel.llm.embedding_links import vector_links
 from cartwheel.llm.fingerprints import fingerprint_neighbours
 from cartwheel.llm.language import page_languages, train_language
+from cartwheel.llm.lexical_search import search
 from cartwheel.llm.license_scan import scan_licenses
 from cartwheel.llm.near_duplicates import duplicate_classes
 from cartwheel.llm.packing import pack
@@ -102,3 +104,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return encode_texts(_read(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), digests=True)
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    with Scratch(spark) as scratch:
+        return scratch.keep(search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), scratch))

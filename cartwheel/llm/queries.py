@@ -17,6 +17,7 @@ from cartwheel.llm.language import page_languages, train_language
 from cartwheel.llm.lexical_search import search
 from cartwheel.llm.license_scan import scan_licenses
 from cartwheel.llm.near_duplicates import duplicate_classes
+from cartwheel.llm.nearest_vectors import nearest_vectors
 from cartwheel.llm.packing import pack
 from cartwheel.llm.quality import score_quality, train_quality
 from cartwheel.llm.scratch import Scratch
@@ -110,3 +111,9 @@ def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     with Scratch(spark) as scratch:
         return scratch.keep(search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), scratch))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id."""
+    with Scratch(spark) as scratch:
+        return scratch.keep(nearest_vectors(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, scratch))

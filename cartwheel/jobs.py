@@ -14,16 +14,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.plans import accounts
 from cartwheel.plans import categories as cat
 from cartwheel.plans import customers as cust
-from cartwheel.plans import nightly
+from cartwheel.plans import history, labels, nightly
 from cartwheel.plans import products as prod
+from cartwheel.plans import purchase_model as buying
+from cartwheel.plans import recommendations as rec
 from cartwheel.plans import sales as sal
+from cartwheel.plans import shipping
 from cartwheel.plans import validation as val
-from cartwheel.session import deletes_checkpoints, table_path
+from cartwheel.session import checkpointed, deletes_checkpoints, table_path
 from cartwheel.sources import layout, loaders
 from cartwheel.sources import incremental as inc
 from cartwheel.sources import signups as sig
+from cartwheel.sources.canonical import orders_with_status
 from cartwheel.sources.readers import read_source
 from cartwheel.sources.schemas import PRIMARY_KEYS
 from cartwheel.sources.shop import Shop
@@ -85,6 +90,20 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@deletes_checkpoints
+def standardise_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Write orders and customers with declared statuses and segments; return how each stored value was mapped."""
+    shop = Shop.read(spark, folder)
+    tables = {
+        "orders": (checkpointed(shop.orders), "order_status", labels.ORDER_STATUSES),
+        "customers": (shop.customers, "customer_segment", labels.CUSTOMER_SEGMENTS),
+    }
+    for name, mapping in tables.items():
+        write_table(labels.standardised(*mapping), _out(spark, folder, f"{name}_standardised"))
+    orders, customers = (labels.label_values(*mapping) for mapping in tables.values())
+    return _report(spark, folder, "label_values", orders.unionByName(customers), sort=["column_name", "stored_value"])
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -140,13 +159,12 @@ def _table_name(folder: str, name: str) -> str:
 def write_sales_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """Lines bucketed by order id and orders bucketed by customer id; returns the lines table."""
     shop = Shop.read(spark, folder)
-    n = layout.BUCKETS
-    layout.write_bucketed(
-        shop.orders, _table_name(folder, "orders_by_customer"), _out(spark, folder, "orders_by_customer"), "customer_id", n
-    )
-    return layout.write_bucketed(
-        shop.lines, _table_name(folder, "lines_by_order"), _out(spark, folder, "lines_by_order"), "order_id", n
-    )
+    # Raw rows are counted from the files' footers; the tables hold no more.
+    for df, raw, name, key in (
+        (shop.orders, "shop_orders", "orders_by_customer", "customer_id"), (shop.lines, "order_items", "lines_by_order", "order_id")
+    ):
+        table = layout.write_bucketed(df, _table_name(folder, name), _out(spark, folder, name), key, shop.raw(raw).count())
+    return table
 
 
 # ---------------------------------------------------------------- customer reports
@@ -290,6 +308,42 @@ def orders_above_customer_mean(spark: SparkSession, folder: str) -> DataFrame:
     return cust.orders_above_customer_mean(shop.customers, shop.sales)
 
 
+@deletes_checkpoints
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customers and orders with accounts of one person merged; return each account's master."""
+    shop = Shop.read(spark, folder)
+    masters = _report(spark, folder, "customer_masters", accounts.account_masters(shop.customers))
+    write_table(accounts.merged_customers(shop.customers, masters), _out(spark, folder, "customers_merged"))
+    write_table(accounts.merged_orders(checkpointed(shop.orders), masters), _out(spark, folder, "orders_merged"))
+    return masters
+
+
+def customer_purchase_model(spark: SparkSession, folder: str, quarter: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Train on the quarters before ``quarter`` and save the model; return its test on ``quarter``.
+
+    The customers' scores for the quarter after it are written as the table purchase_scores.
+    """
+    shop = Shop.read(spark, folder)
+    before = [buying.quarter_after(quarter, -n) for n in range(buying.TRAINING_QUARTERS, 0, -1)]
+    coming = buying.quarter_after(quarter)
+    known = orders_with_status(shop.orders).join(shop.customers.select("customer_id"), "customer_id", "left_semi")
+    histories = _report(spark, folder, "purchase_histories", buying.purchase_histories(known, [*before, quarter, coming]))
+    model = buying.train_purchase_model(histories.where(F.col("quarter") < F.lit(quarter)))
+    model.write().overwrite().save(_out(spark, folder, "purchase_model"))
+    scores = buying.purchase_probabilities(model, histories.where(F.col("quarter") >= F.lit(quarter)))
+    write_table(scores.where(F.col("quarter") == F.lit(coming)).drop("ordered"), _out(spark, folder, "purchase_scores"))
+    tested = scores.where(F.col("quarter") == F.lit(quarter))
+    return _report(spark, folder, "purchase_model_test", tested.select("customer_id", "purchase_probability", F.col("ordered").alias("ordered_in_quarter")))
+
+
+@deletes_checkpoints
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to offer each buying customer next."""
+    shop = Shop.read(spark, folder)
+    baskets = checkpointed(rec.baskets(shop.products, shop.sales))
+    return _report(spark, folder, "product_recommendations", rec.product_recommendations(shop.customers, baskets))
+
+
 # ---------------------------------------------------------------- product reports
 
 
@@ -389,6 +443,39 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return sal.revenue_reconciliation(shop.customers, shop.products, shop.sales)
 
 
+# ---------------------------------------------------------------- order history
+
+
+def order_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every order and when it held."""
+    return _report(spark, folder, "order_state_history", history.order_state_history(Shop.read(spark, folder).raw("shop_orders")))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as known at its close, what changed since, and revenue now."""
+    shop = Shop.read(spark, folder)
+    df = history.revenue_restatements(history.order_state_history(shop.raw("shop_orders")), shop.lines)
+    return _report(spark, folder, "revenue_restatements", df, sort=["order_month"])
+
+
+def shipping_times(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    return _report(spark, folder, "shipping_times", shipping.shipping_times(shop.customers, shop.orders), sort=["order_month", "country"])
+
+
+def monthly_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop.read(spark, folder)
+    return _report(spark, folder, "monthly_kpi_report", sal.monthly_kpi_report(shop.products, shop.sales), sort=["order_month"])
+
+
+@deletes_checkpoints
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table that reports and BI tools read, replaced as a whole."""
+    shop = Shop.read(spark, folder)
+    df = sal.sales_fact_table(shop.customers, shop.products, checkpointed(shop.orders), shop.lines)
+    return _report(spark, folder, "sales_fact_table", df)
+
+
 # ---------------------------------------------------------------- category reports
 
 

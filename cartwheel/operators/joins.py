@@ -37,3 +37,15 @@ def join_key_totals(rows: DataFrame, totals: DataFrame, key: str, count: str) ->
     frequent = F.broadcast(totals.where(share > all_rows))
     others = rows.join(frequent.select(key), key, "left_anti")
     return rows.join(frequent, key).unionByName(others.join(totals.where(share <= all_rows), key))
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which has one row per ``key``.
+
+    Rows with a null or a frequent key stay where they are, so none of them piles up in one
+    task. ``rows`` is read several times: pass a written or checkpointed table.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    totals = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(table, key, "left")
+    found = join_key_totals(keyed, totals, key, "_rows").drop("_rows")
+    return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

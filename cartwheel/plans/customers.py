@@ -158,10 +158,13 @@ def customer_cohorts(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
 
 
 def cohort_activity(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
-    """Per completed order: the buyer's cohort month, the order's month and months between."""
-    cohorts = customer_cohorts(orders, status).select("customer_id", "cohort_month")
+    """Per completed order: the buyer's cohort month, the order's month and months between.
+
+    Orders of customers with a large share of them stay where they are.
+    """
     o = _cohort_orders(orders, status).select("order_id", "customer_id", "order_date")
-    return o.join(cohorts, "customer_id", "inner").select(
+    cohorts = o.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"), F.count("*").alias("_orders"))
+    return join_key_totals(o, cohorts, "customer_id", "_orders").select(
         "order_id",
         "customer_id",
         "cohort_month",

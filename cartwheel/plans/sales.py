@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_name_padded, months_since, year_month
-from cartwheel.functions.money import MONEY, exact_ratio, round_money
-from cartwheel.operators.joins import broadcast_if_bounded
+from cartwheel.functions.money import MONEY, exact_ratio, line_revenue, round_money
+from cartwheel.operators.joins import attach, broadcast_if_bounded
 
 ALL_CATEGORIES = "ALL CATEGORIES"
 ALL_COUNTRIES = "ALL COUNTRIES"
@@ -367,15 +367,17 @@ def daily_unique_customers_approx(sales: DataFrame) -> DataFrame:
 def revenue_reconciliation(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Completed revenue as each report sees it, to show where joins drop revenue.
 
-    One pass over the sales lines with two existence flags; the customers side is
-    reduced to distinct ids before the join.
+    Lines are summed per customer first, apart for known products and dated orders, so a customer with
+    a large share of all lines is a few rows when it is looked up.
     """
     p = broadcast_if_bounded(products.select("product_id").distinct().withColumn("_has_p", F.lit(True)))
     c = customers.select("customer_id").distinct().withColumn("_has_c", F.lit(True))
-    s = sales.join(c, "customer_id", "left").join(p, "product_id", "left")
-    has_c = F.coalesce(F.col("_has_c"), F.lit(False))
     has_p = F.coalesce(F.col("_has_p"), F.lit(False))
-    has_d = F.col("order_date").isNotNull()
+    sums = sales.join(p, "product_id", "left").groupBy("customer_id", has_p.alias("has_p"), F.col("order_date").isNotNull().alias("has_d")).agg(
+        F.count("*").alias("n"), F.sum("line_revenue").cast(MONEY).alias("revenue")
+    )
+    s = sums.join(c, "customer_id", "left")
+    has_c, has_p, has_d = F.coalesce(F.col("_has_c"), F.lit(False)), F.col("has_p"), F.col("has_d")
     conditions = {
         "order_line_sales": F.lit(True),
         "customer_lifetime_value": has_c,
@@ -386,11 +388,57 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, sales: Dat
     aggs = []
     for i, cond in enumerate(conditions.values()):
         aggs += [
-            F.count(F.when(cond, F.lit(1))).alias(f"n{i}"),
-            F.sum(F.when(cond, F.col("line_revenue"))).cast(MONEY).alias(f"r{i}"),
+            F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).alias(f"n{i}"),
+            F.sum(F.when(cond, F.col("revenue"))).cast(MONEY).alias(f"r{i}"),
         ]
     totals = s.agg(*aggs)
     rows = ", ".join(f"'{name}', n{i}, r{i}" for i, name in enumerate(conditions))
     return totals.selectExpr(f"stack({len(conditions)}, {rows}) as (source, lines, total_revenue)").select(
         "source", F.col("lines").cast("long"), F.col("total_revenue").cast(MONEY)
     )
+
+
+def monthly_kpi_report(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Key figures per calendar month with sales: orders, revenue, profit, value per order, new and returning buyers.
+
+    Profit covers lines of known products. Lines are summed per order, then per customer and month; a
+    customer's first month among these few rows tells a new buyer from a returning one.
+    """
+    month = F.trunc("order_date", "month").alias("order_month")
+    costs = broadcast_if_bounded(products.select("product_id", "cost_price", F.lit(True).alias("_known")))
+    lines = sales.where(F.col("order_date").isNotNull()).join(costs, "product_id", "left")
+    sums = {
+        "revenue": F.col("line_revenue"),
+        "known_revenue": F.when(F.col("_known"), F.col("line_revenue")),
+        "cost": F.col("quantity").cast("decimal(10,0)") * F.col("cost_price"),
+    }
+    orders = lines.groupBy("order_id", "customer_id", month).agg(*(F.sum(value).cast(MONEY).alias(name) for name, value in sums.items()))
+    buyers = orders.groupBy("customer_id", "order_month").agg(F.count("*").alias("orders"), *(F.sum(name).cast(MONEY).alias(name) for name in sums))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    known = F.col("customer_id").isNotNull()
+    months = buyers.withColumn("_new", first == F.col("order_month")).groupBy("order_month").agg(
+        F.sum("orders").alias("orders"), *(F.sum(name).cast(MONEY).alias(name) for name in sums),
+        F.count_if(known).alias("buyers"), F.count_if(known & F.col("_new")).alias("new_buyers"), F.count_if(known & ~F.col("_new")).alias("returning_buyers"),
+    )
+    return months.select(
+        "order_month", "orders", round_money("revenue").alias("revenue"), round_money(F.col("known_revenue") - F.col("cost")).alias("gross_profit"),
+        exact_ratio("revenue", "orders", 2).cast("decimal(38,2)").alias("revenue_per_order"), "buyers", "new_buyers", "returning_buyers",
+    )
+
+
+def sales_fact_table(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every clean line with its order, customer and product; what has no parent keeps nulls.
+
+    ``orders`` is read several times: pass a written or checkpointed table. Customers are attached
+    to orders, of which there are fewer than lines, with frequent and null ones spread over tasks.
+    Lines without an order are spread by their own key.
+    """
+    o = attach(orders.select("order_id", "order_date", "order_status", "customer_id"), customers.select("customer_id", "country", "customer_segment"), "customer_id")
+    p = broadcast_if_bounded(products.select("product_id", "category", "subcategory", "cost_price"))
+    spread = F.when(F.col("order_id").isNull(), F.col("order_item_id")).otherwise(0)
+    rows = lines.withColumn("_spread", spread).join(o.withColumn("_spread", F.lit(0).cast("long")), ["order_id", "_spread"], "left").join(p, "product_id", "left")
+    return rows.select(
+        "order_item_id", "order_id", "order_date", year_month("order_date").alias("order_month"), "order_status", "customer_id", "country",
+        "customer_segment", "product_id", "category", "subcategory", "quantity", line_revenue().alias("line_revenue"),
+        (F.col("quantity").cast("decimal(10,0)") * F.col("cost_price")).cast("decimal(38,2)").alias("line_cost"),
+    )

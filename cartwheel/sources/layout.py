@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import year_month
 
 
-#: Buckets of every bucketed table. Tables that are joined on their bucket key need the same
-#: number, and a table keeps it whatever session writes it.
-BUCKETS = 32
+#: Rows of a bucket when a table is first written, at most, and the fewest buckets of a table.
+BUCKET_ROWS = 4_000_000
+FEWEST_BUCKETS = 8
 
 
 def write_orders_by_month(orders: DataFrame, out: str) -> DataFrame:
@@ -29,9 +29,25 @@ def write_orders_by_month(orders: DataFrame, out: str) -> DataFrame:
     return back.select(*orders.columns, F.col("order_month").cast("string"))
 
 
-def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Save ``df`` as an external table bucketed and sorted by ``key``, replacing an earlier one."""
+def bucket_count(spark: SparkSession, table: str, rows: int) -> int:
+    """Buckets for ``table``: what it has if it exists, else enough for ``rows``.
+
+    Numbers are powers of two, so Spark can join tables of different sizes bucket by bucket.
+    """
+    if spark.catalog.tableExists(table):
+        for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect():
+            if row.col_name == "Num Buckets":
+                return int(row.data_type)
+    return max(FEWEST_BUCKETS, 1 << max(0, (rows - 1) // BUCKET_ROWS).bit_length())
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, rows: int) -> DataFrame:
+    """Save ``df``, of at most ``rows`` rows, as an external table bucketed and sorted by ``key``.
+
+    It replaces an earlier table and keeps its number of buckets.
+    """
     spark = df.sparkSession
+    buckets = bucket_count(spark, table, rows)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     (
         df.repartition(buckets, key)  # the buckets' own hash, so each task writes one bucket

@@ -38,10 +38,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` saved in the shared checkpoint folder, its partitions and their order unchanged."""
     checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)
+    delete_after_job(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
+def delete_after_job(folder: str) -> None:
+    """Delete ``folder``, which the caller has made, when the running job ends, if that :func:`deletes_checkpoints`."""
     made = _checkpoints.get()
     if made is not None:
-        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
-    return saved
+        made.append(folder)
 
 
 def deletes_checkpoints(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -8,36 +8,52 @@ texts are never shuffled, and only the last sequence can have room left.
 
 from __future__ import annotations
 
-import re
+import json
+import os
 from array import array
 
+import numpy as np
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwheel.llm.batches import Memo, held, map_batches
+from cartwheel.llm.batches import held, map_batches
 from cartwheel.llm.scratch import Scratch
+from cartwheel.llm.vocabulary import byte_letters
 
-#: White space and what follows it up to the next white space: no token of a byte-level
-#: vocabulary reaches past either end, so each such part can be encoded on its own.
-PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: How a byte-level vocabulary splits texts before it merges bytes: contractions, runs of letters,
+#: digits or other signs with the space before them, and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Ids of texts from the tokenizers library, kept by part."""
+    """Ids of texts under a byte-level vocabulary from the file of the tokenizers library.
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_part = Memo(self._part)
+    Tokens are numbered in the order of their merges, which is all that the faster tiktoken
+    library needs. It gives up on texts with millions of white-space characters in a row; those
+    are left to the tokenizers library.
+    """
 
-    def _part(self, part: str) -> bytes:
-        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.path = path
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.by_part.__getitem__, PARTS.findall(text)))
+        """The ids as little-endian unsigned 32-bit integers; names of special tokens in the text count as these."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            library = Tokenizer.from_file(self.path)
+            library.no_truncation()
+            library.no_padding()
+            return np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def tokenise(docs: DataFrame, path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,10 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2048
+#: Longest string whose result a :class:`Memo` keeps by default.
+KEPT_LENGTH = 100
 
 _shipped: set[str] = set()
 _held: dict[Any, Any] = {}
@@ -52,18 +54,21 @@ def held(key: Any, make: Callable[[], Any]) -> Any:
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument, at most ``limit`` of them.
+    """Results of ``compute`` by string, at most ``limit`` of them and none for strings over
+    ``longest``, so that texts without spaces can't fill the memory.
 
     Half of the room is for new results. When it is full, those become the older half, from
     which only what is asked for again comes back, so frequent arguments stay known.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000):
+    def __init__(self, compute: Callable[[str], Any], limit: int = 400_000, longest: int = KEPT_LENGTH):
         super().__init__()
-        self.compute, self.half = compute, limit // 2
+        self.compute, self.half, self.longest = compute, limit // 2, longest
         self.older: dict[Any, Any] = {}
 
-    def __missing__(self, key: Any) -> Any:
+    def __missing__(self, key: str) -> Any:
+        if len(key) > self.longest:
+            return self.compute(key)
         value = self.older[key] if key in self.older else self.compute(key)
         if len(self) >= self.half:
             self.older = dict(self)
@@ -88,7 +93,25 @@ def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.Record
         yield batch.slice(start)
 
 
-def map_batches(df: DataFrame, start: Callable[[], Callable], schema: str, most: int = SLICE_BYTES) -> DataFrame:
+def keep_rows(df: DataFrame, start: Callable[[], Callable], *columns: str) -> DataFrame:
+    """The rows of ``df`` for which ``start()``, called once per task, says true.
+
+    The function gets one list for each of ``columns`` and returns one truth value per row. Rows
+    pass as they are, with all their columns and without a shuffle.
+    """
+    ship_package(df.sparkSession)
+    places = [df.columns.index(c) for c in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(list(work(*(part.column(i).to_pylist() for i in places))), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def map_batches(df: DataFrame, start: Callable[[], Callable], schema: str | StructType, most: int = SLICE_BYTES) -> DataFrame:
     """Apply ``start()``, called once per task, to lists of the columns of ``df``.
 
     The function gets one list per column and returns one sequence per column of ``schema``;
@@ -96,8 +119,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable], schema: str, most:
     returns comes last.
     """
     ship_package(df.sparkSession)
-    kind = _parse_datatype_string(schema)
-    assert isinstance(kind, StructType)
+    kind = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(kind)
 
     def as_batch(made: tuple) -> pa.RecordBatch:

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cartwheel.llm.batches import map_batches
 from cartwheel.llm.scratch import Scratch
+from cartwheel.operators.joins import join_key_totals
 
 GROUPS = 1 << 13
 UNKNOWN = "und"
@@ -24,16 +26,34 @@ UNKNOWN = "und"
 TEXT_WEIGHT = 0.3
 #: How often a declared language is wrong, and how many pages a prior weighs as much as.
 WRONG, PRIOR_PAGES = 0.1, 5.0
-#: Languages taken from a reference corpus, the most frequent first.
-MOST_LANGUAGES = 200
 
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
-HIDDEN = re.compile(r"<(script|style|nav|footer|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+#: What begins a part of a page that is left out as a whole, and what ends it.
+OPENING = re.compile(r"<(?:(script|style|nav|footer|head)\b|(!--))?", re.I)
+CLOSING = {n: re.compile(rf"</{n}\s*>", re.I) for n in ("script", "style", "nav", "footer", "head")} | {"!--": re.compile("-->")}
 
 
 def visible_text(page: str) -> str:
-    """The text of a web page without its markup, scripts, menus and footer."""
-    return html.unescape(HIDDEN.sub(" ", page))
+    """The text of a web page without its markup, comments, scripts, menus and footer.
+
+    One pass from front to back: an end that was looked for in vain isn't looked for again, so
+    the time grows with the page's length whatever is left open in it.
+    """
+    kept, at, never_closed = [], 0, set()
+    while opened := OPENING.search(page, at):
+        kind, end = (opened[1] or opened[2] or "").lower(), -1
+        if kind and kind not in never_closed:
+            if closed := CLOSING[kind].search(page, opened.end()):
+                end = closed.end()
+            else:
+                never_closed.add(kind)
+        if end < 0:  # a single tag
+            end = page.find(">", opened.start() + 1) + 1
+            if not end:
+                break
+        kept += page[at : opened.start()], " "
+        at = end
+    return html.unescape("".join([*kept, page[at:]]))
 
 
 def letter_counts(texts: list[str]) -> np.ndarray:
@@ -87,12 +107,12 @@ def train_language(docs: DataFrame, tag_col: str = "lang", text_col: str = "text
     """Learn letter groups from all texts whose language is known.
 
     Counts are added up by Spark; what comes to the driver is one number per language and
-    bucket. Texts without a tag teach nothing. Without any, every text is of unknown language.
+    bucket, however many texts there are. Texts without a tag teach nothing. Without any, every text is of unknown language.
     """
     rows = docs.select(main_tag(F.col(tag_col)).alias("tag"), F.col(text_col).alias("text")).where("tag is not null and text is not null")
     counts = map_batches(rows, GroupCounter, "tag string, bucket int, n long", most=1 << 20).groupBy("tag", "bucket").agg(F.sum("n").alias("n"))
-    by_tag = counts.groupBy("tag").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("groups"))
-    found = by_tag.orderBy(F.desc("n"), "tag").limit(MOST_LANGUAGES).collect()
+    by_tag = counts.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("groups"))
+    found = by_tag.collect()
     languages = sorted(r.tag for r in found)
     table = np.zeros((len(languages) + 1, GROUPS))
     for r in found:
@@ -110,7 +130,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, scratch: Scratch,
     suffix; the last three may be null. lang is ``und`` if no language reaches ``least`` or the
     text has no letters at all; confidence is the posterior of the best one. A null text counts
     as empty. A host's own page is taken out of the prior that it gets. Repeated rows count as
-    often as they occur; other columns are ignored whatever their names.
+    often as they occur; other columns are ignored whatever their names. ``id`` may be of any
+    type, such as a struct of the whole row. Rows of hosts with many pages are not shuffled.
     """
     names = [*model.languages, UNKNOWN]
     each = range(len(names))
@@ -123,9 +144,10 @@ def identify_languages(rows: DataFrame, model: LanguageModel, scratch: Scratch,
 
         return lambda *columns: tuple(list(c) for c in work(*columns))
 
-    kind = rows.schema["id"].dataType.simpleString()
+    found = StructType([StructField("id", rows.schema["id"].dataType)])
+    found = StructType([*found, *StructType.fromDDL("score array<double>, n_groups long, declared string, host string, suffix string")])
     wanted = rows.select("id", "text", main_tag(F.col("declared")).alias("declared"), F.coalesce("host", F.lit("")), F.coalesce("suffix", F.lit("")))
-    seen = map_batches(wanted, start, f"id {kind}, score array<double>, n_groups long, declared string, host string, suffix string", most=1 << 20)
+    seen = map_batches(wanted, start, found, most=1 << 20)
     # What the page itself says: its text, and its declaration if that names a known language.
     said = [F.when(F.col("declared").isin(model.languages), F.log(F.when(F.col("declared") == n, 1 - WRONG).otherwise(WRONG / len(each)))).otherwise(0.0) for n in names]
     own = F.transform(F.arrays_zip(F.col("score").alias("a"), F.array(*said).alias("b")), lambda x: F.exp(x["a"] + x["b"]))
@@ -141,11 +163,12 @@ def identify_languages(rows: DataFrame, model: LanguageModel, scratch: Scratch,
     overall = [((everywhere[f"all{i}"] or 0.0) + 1.0) / (n + len(names)) for i in each]
     hosts = sums("suffix", "host")
     suffixes = hosts.groupBy("suffix").agg(*(F.sum(f"suffix_host{i}").alias(f"s{i}") for i in each), F.sum("suffix_host_n").alias("s_n"))
+    place = F.struct("suffix", "host").alias("place")
     priors = hosts.join(suffixes, "suffix").select(
-        "suffix", "host", F.array(*(F.col(f"suffix_host{i}") for i in each)).alias("on_host"), F.col("suffix_host_n").alias("pages"),
+        place, F.array(*(F.col(f"suffix_host{i}") for i in each)).alias("on_host"), F.col("suffix_host_n").alias("pages"),
         F.array(*((F.col(f"s{i}") + PRIOR_PAGES * overall[i]) / (F.col("s_n") + PRIOR_PAGES) for i in each)).alias("on_suffix"),
     )
-    placed = seen.join(priors, ["suffix", "host"])
+    placed = join_key_totals(seen.withColumn("place", place), scratch.save(priors, "priors"), "place", "pages")
     prior = [(F.greatest(F.col("on_host")[i] - F.col("own")[i], F.lit(0.0)) + PRIOR_PAGES * F.col("on_suffix")[i]) / (F.col("pages") - 1 + PRIOR_PAGES) for i in each]
     joint = placed.withColumn("joint", F.array(*(F.col("own")[i] * prior[i] for i in each)))
     total = F.aggregate("joint", F.lit(0.0), lambda a, x: a + x)

@@ -8,6 +8,7 @@ to their sum, is turned into a probability by a logistic regression.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import map_batches
+from cartwheel.llm.batches import keep_rows, map_batches
 from cartwheel.llm.labelled import fit_logistic, labelled_sample, logistic
 
 #: Bytes compressed at a time: a dictionary helps most with the beginning of its input.
@@ -35,7 +36,6 @@ def dictionary(texts: list[str], others: list[str]) -> bytes:
     own = ["\n".join(x for x in dict.fromkeys(t.split("\n")) if x not in shared) for t in texts]
     samples = [b for t in own for b in blocks(t, 1000)]
     random.Random(0).shuffle(samples)
-    samples = samples[:10_000]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use it as it stands
@@ -99,6 +99,31 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) ->
     return fit_quality(*labelled_sample(docs, labels, "quality", per_label), good_share=share)
 
 
+def scorer(model: QualityModel | None) -> Callable[[list[str | None]], np.ndarray]:
+    """A function that scores lists of texts, for one task."""
+    compressors = model.compressors() if model else []
+
+    def score(texts: list[str | None]) -> np.ndarray:
+        if not model or not texts:
+            return np.full(len(texts), 0.5)
+        return model.score(np.array([measure(t or "", compressors) for t in texts]))
+
+    return score
+
+
+def good_texts(docs: DataFrame, model: QualityModel | None, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, unchanged; see :func:`score_quality`.
+
+    Each row is judged by its text alone, so null and repeated ids make no difference.
+    """
+
+    def start():
+        score = scorer(model)
+        return lambda texts: score(texts) >= least
+
+    return keep_rows(docs, start, text_col)
+
+
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probability that each whole text is good: ``id_col``, score.
 
@@ -108,14 +133,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "do
     """
 
     def start():
-        compressors = model.compressors() if model else []
-
-        def work(keys, texts):
-            if not model:
-                return keys, [0.5] * len(keys)
-            return keys, model.score(np.array([measure(t or "", compressors) for t in texts]))
-
-        return work
+        score = scorer(model)
+        return lambda keys, texts: (keys, score(texts))
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(docs.select(F.col(id_col), F.col(text_col)), start, f"`{id_col}` {kind}, score double")

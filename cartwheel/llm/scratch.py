@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.session import checkpoint_dir
+from cartwheel.session import checkpoint_dir, delete_after_job
 
 
 class Scratch:
@@ -20,6 +20,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
         self.made: dict[str, str] = {}
+        self.kept = False
 
     def __enter__(self) -> Scratch:
         return self
@@ -27,6 +28,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         for name in list(self.made):
             self.drop(name)
+        if not self.kept:
+            self._delete(self.root)
+
+    def leave(self) -> Scratch:
+        """Leave all tables to the job that is running, for a result that it has yet to read: they go when it ends."""
+        delete_after_job(self.root)
+        return self
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and read it back."""
@@ -36,11 +44,15 @@ class Scratch:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write the job's result, which outlives the block."""
+        self.kept = True
         return self._written(df, f"{self.root}/result")
 
     def drop(self, name: str) -> None:
         """Delete one saved table that later steps no longer read."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(name))
+        self._delete(self.made.pop(name))
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _written(self, df: DataFrame, path: str) -> DataFrame:

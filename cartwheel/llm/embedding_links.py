@@ -29,6 +29,12 @@ def directions(size: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     return draw.normal(size=(size, TABLES * CELLS)), draw.uniform(0, WIDTH, TABLES * CELLS)
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Vectors (last axis) scaled to length 1, however large or small their components are."""
+    x = x / np.abs(x).max(-1, keepdims=True)
+    return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+
 def bucket_keys(groups: DataFrame) -> DataFrame:
     """The bucket of each vector in every table; vectors of other labels or lengths have other buckets."""
 
@@ -43,7 +49,7 @@ def bucket_keys(groups: DataFrame) -> DataFrame:
                 if len(x) not in sides:
                     sides[len(x)] = directions(len(x))
                 side, offset = sides[len(x)]
-                cells = np.floor((x / np.linalg.norm(x) @ side + offset) / WIDTH).astype(np.int64).reshape(TABLES, CELLS)
+                cells = np.floor((unit(x) @ side + offset) / WIDTH).astype(np.int64).reshape(TABLES, CELLS)
                 with np.errstate(over="ignore"):
                     out.append(((cells + 1000) * mix).sum(1) * 31 + crc32(f"{label} {len(x)}".encode()) * 1_000_003 + np.arange(TABLES))
             return keys, out
@@ -64,8 +70,7 @@ class Block(Runs):
     def compare(self, key, rows):
         _, table, i, j = key
         side, ids, copies, vectors, buckets = zip(*rows)
-        x = np.array(vectors, float)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        x = unit(np.array(vectors, float))
         near = x @ x.T >= self.similar
         np.fill_diagonal(near, False)
         if i != j:  # pairs within one block belong to another task

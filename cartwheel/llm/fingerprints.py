@@ -143,7 +143,8 @@ def fingerprint_neighbours(docs: DataFrame, scratch: Scratch, id_col: str = "doc
     points), edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (0 to
     1). A null text counts as empty; an empty text has an empty fingerprint, like only to
     itself. Rows without an id come first; rows with one id follow each other by text. Other
-    columns are ignored whatever their names. The texts are shuffled once, by ranges of ids.
+    columns are ignored whatever their names. The texts are shuffled once, by ranges of ids. The
+    result lies in ``scratch``, which must stay while it is read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     made = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -168,4 +169,4 @@ def fingerprint_neighbours(docs: DataFrame, scratch: Scratch, id_col: str = "doc
         return lambda keys, *parts: (keys, *zip(*(compared(*p) for p in zip(*parts))))
 
     ends = map_batches(pairs.select(id_col, "text", "fingerprint", "next", "next_mark"), start, f"`{id_col}` {kind}, {made}")
-    return seen.where("place = 'done'").drop("place", "text").unionByName(ends)
+    return seen.where("place = 'done'").drop("place", "text").unionByName(scratch.save(ends, "ends"))

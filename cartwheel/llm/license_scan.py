@@ -38,6 +38,17 @@ MORE_PHRASES = {
 #: Labels under which a text may be used for any purpose.
 OPEN_LABELS = {"mit", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "unlicense", "public-domain", "cc0-1.0"}
 
+#: First parts of licence identifiers: of those that are complete alone, and of those that need a version or variant.
+COMPLETE = {
+    "0bsd", "beerware", "curl", "fsfap", "hpnd", "ijg", "intel", "isc", "jam", "json", "libpng", "libtiff", "mit", "naumen", "ncsa", "openssl",
+    "php", "postgresql", "ruby", "sendmail", "sleepycat", "tcl", "unlicense", "vim", "w3c", "wtfpl", "x11", "xnet", "zlib",
+}
+VERSIONED = {
+    "afl", "agpl", "apache", "apsl", "artistic", "blueoak", "bsd", "bsl", "cc", "cc0", "cddl", "cecill", "cpal", "cpl", "ecl", "efl", "epl",
+    "eupl", "gfdl", "gpl", "ipl", "lgpl", "lpl", "lppl", "mit", "mpl", "ms", "mulanpsl", "nasa", "ncgl", "npl", "odbl", "odc", "ofl", "ogl",
+    "oldap", "osl", "php", "psf", "python", "qpl", "rpl", "spl", "sspl", "unicode", "upl", "w3c", "zpl",
+}
+
 TAG = "spdx license identifier"
 TAG_TEXT = re.compile(r"spdx[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+license[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+identifier[ \t]*:?[ \t]*([^\r\n]*)", re.I | re.A)
 SYMBOL = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
@@ -53,10 +64,17 @@ def label_of(identifier: str) -> str:
     return {"apache-2.0": "apache-2"}.get(name, name)
 
 
+def is_identifier(word: str) -> bool:
+    """Whether a word names a licence, an exception or a licence of the text's own (``LicenseRef-``)."""
+    first, dash, _ = word.lower().partition("-")
+    return first in VERSIONED | {"licenseref"} if dash else first in COMPLETE
+
+
 def postfix(expression: str) -> list[str]:
     """Order an ``A or (B and C with D)`` expression for evaluation; ``[]`` if it isn't one.
 
-    Reading stops where the expression does, so text after it on the line does no harm.
+    Reading stops where the expression does, so text after it on the line does no harm: ``MIT or
+    later versions`` is ``MIT``.
     """
     output: list[str] = []
     waiting: list[str] = []
@@ -66,6 +84,9 @@ def postfix(expression: str) -> list[str]:
         low = word.lower()
         if expression[end : found.start()].strip() or operand_next != (low not in RANKS and word != ")"):
             break
+        exception = waiting[-1:] == ["with"] and "exception" in low
+        if operand_next and word != "(" and not exception and not is_identifier(word):
+            break
         end = found.end()
         if word == "(":
             waiting.append(word)
@@ -82,6 +103,9 @@ def postfix(expression: str) -> list[str]:
         else:
             output.append(label_of(word))
             operand_next = False
+    if operand_next and output and waiting and waiting[-1] != "(":
+        waiting.pop()  # nothing that could be read follows the last operator
+        operand_next = False
     if operand_next or "(" in waiting:
         return []
     return output + waiting[::-1]

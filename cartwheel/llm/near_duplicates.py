@@ -12,6 +12,7 @@ distinct shingles themselves.
 from __future__ import annotations
 
 import hashlib
+import re
 from zlib import crc32
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.batches import Memo, Runs, held, map_batches
 from cartwheel.llm.components import connected_components, roots_of
 from cartwheel.llm.scratch import Scratch
+from cartwheel.operators.joins import broadcast_if_bounded
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -29,6 +31,11 @@ BANDS, ROWS = 20, 5
 #: Documents compared with one leader in one task, and with as many others in one task.
 TOGETHER, BLOCK = 100, 256
 
+#: Ids that may be broadcast, which takes some 64 MB.
+BROADCAST_IDS = 4_000_000
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
 
@@ -53,6 +60,9 @@ class Shingler:
         self.hashes = Memo(word_hash)
 
     def words(self, text: str) -> np.ndarray:
+        """One hash per word, in order. In scripts without spaces every character is a word."""
+        if not text.isascii() and SPACELESS.search(text):
+            text = SPACELESS.sub(r" \g<0> ", text)
         parts = text.split()
         hashes = np.fromiter(map(self.hashes.__getitem__, parts), np.uint64, len(parts))
         return hashes[hashes != 0]
@@ -265,7 +275,9 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch, similar: float = SIMILA
     placed = groups.select(F.explode("bands").alias("band"), "id")
     several = placed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     placed = scratch.save(placed.join(several, "band"), "placed")
-    texts = scratch.save(rows.join(placed.select("id").distinct(), "id").dropDuplicates(["id"]), "texts")
+    # Most documents share no bucket; where the ids of those that do can be broadcast, no other text is shuffled.
+    shared = broadcast_if_bounded(scratch.save(placed.select("id").distinct(), "shared"), BROADCAST_IDS)
+    texts = scratch.save(rows.join(shared, "id").dropDuplicates(["id"]), "texts")
     pairs = scratch.save(leaders(placed).where("id != leader").select("id", "leader").distinct(), "pairs")
     links = scratch.save(verified(pairs, texts, similar), "near")
     links = scratch.save(links.unionByName(left_over(pairs, links, texts, similar)), "all")

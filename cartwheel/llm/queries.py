@@ -92,8 +92,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited text and with the next document."""
-    with Scratch(spark) as scratch:
-        return scratch.keep(fingerprint_neighbours(_read(spark, folder, "documents"), scratch))
+    return fingerprint_neighbours(_read(spark, folder, "documents"), Scratch(spark))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

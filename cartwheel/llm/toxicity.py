@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.batches import Memo, map_batches
 from cartwheel.llm.labelled import fit_logistic, labelled_sample, logistic
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 WORD_SIZE, LETTER_SIZE, STATE = 6, 6, 8
 LETTER_GROUPS = 4096
 LETTERS = re.compile(r"[^\W_]+")
@@ -158,7 +158,7 @@ class Reader:
         self.reset()
 
     def reset(self) -> None:
-        self.rows = Memo(self._row, 10**9)
+        self.rows = Memo(self._row, 10**9, 10**9)
         self.words: dict[str, int] = {"": 0}
         self.gates = np.zeros((2, 1024, 3 * STATE), np.float32)
         self.filled = 0

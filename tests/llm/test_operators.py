@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from cartwheel.llm.bpe_codec import encode_texts
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.embedding_links import vector_links
 from cartwheel.llm.fingerprints import fingerprint, fingerprint_neighbours, likeness, with_half_of
-from cartwheel.llm.language import UNKNOWN, page_languages, train_language
+from cartwheel.llm.language import UNKNOWN, page_languages, train_language, visible_text
 from cartwheel.llm.license_scan import evaluate, postfix, scan_licenses
 from cartwheel.llm.near_duplicates import duplicate_classes
 from cartwheel.llm.packing import pack
@@ -23,6 +25,7 @@ from cartwheel.llm.scratch import Scratch
 from cartwheel.llm.token_count import count_tokens
 from cartwheel.llm.toxicity import score_toxicity, train_toxicity
 from cartwheel.llm.vocabulary import tokenizer_path
+from cartwheel.session import checkpoint_dir
 
 WORDS = "river stone garden window paper silver morning letter winter market bridge yellow music summer forest table".split()
 
@@ -67,15 +70,16 @@ def test_token_counts_and_ids_match_the_library(spark):
 def test_packing_places_every_token_once(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
+    texts = [*ODD, " " * 2_000_000 + "x"]
     with Scratch(spark) as scratch:
-        pieces = pack(documents(spark, ODD).repartition(3), path, scratch, length=64).collect()
+        pieces = pack(documents(spark, texts).repartition(3), path, scratch, length=64).collect()
         assert pack(documents(spark, []), path, Scratch(spark)).count() == 0
     places = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
     at = 0
     for sequence, offset, length in places:
         assert (sequence, offset) == divmod(at, 64) and offset + length <= 64
         at += length
-    for i, text in enumerate(ODD):
+    for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
         assert ids == [*library.encode(text or "", add_special_tokens=False).ids, 0]
@@ -90,7 +94,24 @@ def test_licences_and_expressions(spark):
     assert third.labels == "gpl-2.0,isc,mit" and third.open_terms and third.score == 1.0
     assert all(found[i].n_base == 0 and found[i].first_word is None and found[i].labels == "" for i in range(len(ODD)))
     assert evaluate(postfix("MIT and GPL-3.0 or ISC"))[1] and not evaluate(postfix("MIT and (GPL-3.0 or LGPL-3.0)"))[1]
-    assert postfix("and MIT") == postfix("(MIT") == []
+    assert postfix("and MIT") == postfix("(MIT") == postfix("see LICENSE file") == postfix("(see MIT)") == []
+    assert postfix("MIT or later versions apply") == postfix("MIT with thanks") == ["mit"]
+    assert postfix("LicenseRef-own-1 and (ISC or GPL-2.0+) for all") == ["licenseref-own-1", "isc", "gpl-2.0+", "or", "and"]
+
+
+def test_licence_words_and_places_equal_a_search(spark):
+    draw = random.Random(9)
+    parts = ["under", "the", "MIT", "mit", "license", "License", "apache", "version", "2", "cc", "by", "nc", "é", "x2"]
+    texts = ["".join(draw.choice(parts) + draw.choice([" ", " ", "-", "\n", ", ", "ß"]) for _ in range(400)) for _ in range(60)]
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    texts += [" ".join(draw.choices([*phrases, "by", "the"], k=30)) for _ in range(20)]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        at = [(n, label) for n in range(len(words)) for phrase, label in phrases.items() if words[n : n + len(phrase.split())] == phrase.split()]
+        places = [n for n, _ in at]
+        expected = len(words), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in at}))
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == expected
 
 
 def test_fingerprints_follow_edits(spark):
@@ -159,6 +180,17 @@ def test_near_duplicates_with_a_line_repeated_more_often(spark):
         assert [found[i].class_id for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_near_duplicates_in_scripts_without_spaces(spark):
+    draw = random.Random(11)
+    texts = []
+    for _ in range(20):  # made-up lines of Chinese and Japanese characters, and each with one character changed
+        line = "".join(chr(draw.choice([0x3041, 0x4E00]) + draw.randrange(80)) for _ in range(200))
+        texts += [line, line[:90] + "龍" + line[91:]]
+    with Scratch(spark) as scratch:
+        found = by_id(duplicate_classes(documents(spark, texts), scratch))
+        assert [found[i].class_id for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(20, 16))
@@ -176,6 +208,20 @@ def test_vector_links_equal_brute_force(spark):
     got, true = np.array([found[i].n_links for i in range(400)]), near.sum(1)
     assert (got <= true).all() and got.sum() >= 0.98 * true.sum() > 0
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
+    root = np.arange(400)
+    while (least := np.where(near, root[None, :], 400).min(1).clip(max=root)).tolist() != root.tolist():
+        root = least
+    assert [found[i].component_id for i in range(400)] == root.tolist()
+    assert all(found[i].kept == (root[i] == i) for i in range(400))
+
+
+def test_vector_links_of_extreme_lengths(spark):
+    x, y = np.array([1.0, 2.0, 3.0]), np.array([3.0, -2.0, 1.0])
+    rows = [(i, (v * scale).tolist(), 1) for i, (v, scale) in enumerate([(x, 1e-200), (y, 1e-200), (x, 1e200), (y, 1e200), (x, 1.0)])]
+    with Scratch(spark) as scratch:
+        found = by_id(vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), scratch), "vec_id")
+        assert [found[i].component_id for i in range(5)] == [0, 1, 0, 1, 0]
+        assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>, label int"), Scratch(spark)).count() == 0
 
 
 def test_components_of_a_long_chain(spark):
@@ -220,12 +266,56 @@ def test_classifiers_on_held_out_texts(spark, train, score, label):
     assert {r.score for r in score(docs, train(docs, labels.limit(0))).collect()} == {0.5}
 
 
-def test_pipeline_keeps_columns_and_packs(spark):
+def test_markup_is_removed_in_one_pass():
+    page = "a<HEAD><title>t</title></head >b<header>c</header><!-- x > y -->d<p class='e'>f</p>&amp;<nav>g<nav>h</nav>i<script>j"
+    assert visible_text(page).split() == ["a", "b", "c", "d", "f", "&", "i", "j"]
+    assert visible_text("1 < 2 <b>3</b> < 4").split() == ["1", "3", "<", "4"]
+    for opened in ("<nav>", "<script>", "<!--", "<", "</nav"):  # a few seconds at most, not hours
+        start = time.perf_counter()
+        visible_text(opened * (5_000_000 // len(opened)))
+        assert time.perf_counter() - start < 20
+
+
+def odd_documents(spark):
+    """Made-up rows for the pipeline: all good English, but some without id, text, language or source."""
+    said = {n: prose(n, 200) for n in range(30)}
+    rows = [(n, t, "en", "site") for n, t in said.items()]
+    rows += [(None, said[3], "en", None), (None, said[4], None, "site"), (100, said[5] + " and more", "en", "site")]
+    rows += [(7, said[7], "en", "site"), (8, "z " + prose(77, 200), "en", "site"), (200, None, "en", "site"), (201, "", None, None)]
+    return spark.createDataFrame([(*r, "kept", 1) for r in rows], "doc_id long, text string, lang string, source string, id string, score int")
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    stages = dict(corpus_pipeline.STAGES)
+    docs = odd_documents(spark)
+    spark.createDataFrame([(n, 1) for n in range(30)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    # Without bad texts to learn from, all are kept, whatever their ids.
+    assert stages["quality"](spark, docs, str(tmp_path)).exceptAll(docs).count() == 0 == docs.exceptAll(stages["quality"](spark, docs, str(tmp_path))).count()
+    spoken = stages["language"](spark, docs, str(tmp_path))
+    assert spoken.schema == docs.schema
+    assert spoken.exceptAll(docs).count() == 0 and docs.exceptAll(spoken).select("doc_id").distinct().count() == 2  # 200 and 201
+    single = stages["near_duplicates"](spark, docs, str(tmp_path))
+    assert single.columns == docs.columns and single.exceptAll(docs).count() == 0
+    ids = [r.doc_id for r in single.collect()]
+    # Both rows without an id stay; 100 is a near copy of 5, 7 is there twice, 8 twice with unlike texts, 201 is a copy of 200.
+    assert sorted(ids, key=str) == sorted([*range(30), None, None, 200], key=str)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_and_leaves_only_its_result(spark):
     import corpus_pipeline
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, folder)
-        assert kept.columns == docs.columns and 0.5 * docs.count() < kept.count() <= docs.count()
-    assert corpus_pipeline.run(spark, folder).count() > 0
+    tables = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "tables")
+    before = set(os.listdir(tables)) if os.path.exists(tables) else set()
+    packed = corpus_pipeline.run(spark, folder)
+    (made,) = set(os.listdir(tables)) - before
+    assert [f for f in os.listdir(os.path.join(tables, made)) if not f.startswith(".")] == ["result"]
+    kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
+    good = docs.join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"), "doc_id").where("lang is not null and length(text) > 200")
+    good = {r.doc_id for r in good.dropDuplicates(["text"]).collect()}
+    assert len(kept & good) > 0.8 * len(good)

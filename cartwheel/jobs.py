@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from cartwheel.plans import accounts
 from cartwheel.plans import categories as cat
 from cartwheel.plans import customers as cust
-from cartwheel.plans import history, labels, nightly
+from cartwheel.plans import demand as dem
+from cartwheel.plans import history, labels, movements, nightly
 from cartwheel.plans import products as prod
 from cartwheel.plans import purchase_model as buying
 from cartwheel.plans import recommendations as rec
 from cartwheel.plans import sales as sal
-from cartwheel.plans import shipping
+from cartwheel.plans import shipping, taste
 from cartwheel.plans import validation as val
 from cartwheel.session import checkpointed, deletes_checkpoints, table_path
 from cartwheel.sources import layout, loaders
 from cartwheel.sources import incremental as inc
 from cartwheel.sources import signups as sig
-from cartwheel.sources.canonical import orders_with_status
+from cartwheel.sources.canonical import ordered_lines, orders_with_status
 from cartwheel.sources.readers import read_source
 from cartwheel.sources.schemas import PRIMARY_KEYS
 from cartwheel.sources.shop import Shop
@@ -240,7 +241,9 @@ def rfm_scores(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
 
 def rfm_scores_approx(spark: SparkSession, folder: str, as_of=DATA_AS_OF) -> DataFrame:
     shop = Shop.read(spark, folder)
-    scores = cust.rfm_scores_approx(cust.rfm_metrics(shop.customers, shop.sales, as_of))
+    metrics = cust.rfm_metrics(shop.customers, shop.sales, as_of)
+    columns = ["customer_id", "days_since_last_order", "frequency", "monetary"]
+    scores = cust.rfm_scores_approx(_report(spark, folder, "rfm_scores_approx_metrics", metrics.select(*columns)))
     return scores.select("customer_id", "recency_score", "frequency_score", "monetary_score")
 
 
@@ -344,6 +347,28 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "product_recommendations", rec.product_recommendations(shop.customers, baskets))
 
 
+def customer_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Six groups of customers by the categories they buy; the groups' sizes and mean profiles are written besides."""
+    shop = Shop.read(spark, folder)
+    categories = taste.category_names(shop.products)
+    profiles = _report(spark, folder, "taste_profiles", taste.taste_profiles(shop.customers, shop.products, shop.sales, categories))
+    segmented = _report(spark, folder, "customer_taste_segments", taste.taste_segments(profiles))
+    _report(spark, folder, "taste_segment_profiles", taste.segment_profiles(segmented, categories), sort=["segment"])
+    return segmented.select("customer_id", "segment")
+
+
+def customer_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """What new, regained, growing, shrinking and lost customers changed in each month's revenue."""
+    df = movements.customer_revenue_bridge(Shop.read(spark, folder).sales)
+    return _report(spark, folder, "customer_revenue_bridge", df, sort=["order_month"])
+
+
+def repeat_purchase_curve(spark: SparkSession, folder: str, as_of: dt.date = DATA_AS_OF) -> DataFrame:
+    """How soon buyers order again after their first, second, third and later orders."""
+    df = movements.repeat_purchase_curve(Shop.read(spark, folder).orders, as_of)
+    return _report(spark, folder, "repeat_purchase_curve", df, sort=["order_number", "days"])
+
+
 # ---------------------------------------------------------------- product reports
 
 
@@ -384,6 +409,26 @@ def market_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "market_basket_pairs", prod.market_basket_pairs(shop.products, shop.sales))
 
 
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many delivered orders of each product came back, and the revenue lost with them."""
+    shop = Shop.read(spark, folder)
+    df = prod.product_return_rates(shop.products, ordered_lines(shop.lines, shop.orders))
+    return _report(spark, folder, "product_return_rates", df, sort=[F.desc("return_rate_pct"), "product_id"])
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Test the forecast of each product's units on the three months from ``start`` on.
+
+    The forecast for the three months after them is written as the table demand_forecast.
+    """
+    shop = Shop.read(spark, folder)
+    demand = _report(spark, folder, "monthly_demand", dem.monthly_demand(shop.products, shop.sales))
+    _report(spark, folder, "demand_forecast", dem.demand_forecast(demand, dem.month_after(start, 3)), sort=["product_id", "order_month"])
+    tested = dem.demand_forecast(demand, start).join(demand, ["product_id", "order_month"], "left")
+    actual = F.coalesce("units", F.lit(0)).alias("actual_units")
+    return _report(spark, folder, "demand_forecast_test", tested.select("product_id", "order_month", actual, "forecast_units"))
+
+
 # ---------------------------------------------------------------- sales reports
 
 
@@ -424,6 +469,20 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "sales_cube", df, sort=sort)
 
 
+def order_outcome_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of every status by customer segment and category, with all subtotals."""
+    shop = Shop.read(spark, folder)
+    df = sal.order_outcome_cube(shop.customers, shop.products, ordered_lines(shop.lines, shop.orders))
+    flags = [flag for _, flag in sal.OUTCOME_DIMENSIONS.values()]
+    return _report(spark, folder, "order_outcome_cube", df, sort=[*flags, *sal.OUTCOME_DIMENSIONS])
+
+
+def profit_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """What price cuts, discounts and costs take from each category's sales, by month."""
+    shop = Shop.read(spark, folder)
+    return _report(spark, folder, "profit_waterfall", sal.profit_waterfall(shop.products, shop.sales), sort=["order_month", "category"])
+
+
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.read(spark, folder)
     return sal.sales_rollup(shop.customers, shop.products, shop.sales)

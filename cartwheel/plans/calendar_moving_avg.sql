@@ -7,14 +7,14 @@ cal AS (
     FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM d), generate_series(lo, hi, INTERVAL 1 DAY) t(g)
 ),
 x AS (
-    SELECT cal.order_date, coalesce(d.rev, 0) AS rev FROM cal LEFT JOIN d ON cal.order_date = d.order_date
+    SELECT cal.order_date, CASE WHEN d.order_date IS NULL THEN 0 ELSE d.rev END AS rev FROM cal LEFT JOIN d ON cal.order_date = d.order_date
 ),
 w AS (
     SELECT order_date, rev,
            sum(rev) OVER (ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS s7,
-           count(*) OVER (ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
+           count(rev) OVER (ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS n7,
            sum(rev) OVER (ORDER BY order_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s30,
-           count(*) OVER (ORDER BY order_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30
+           count(rev) OVER (ORDER BY order_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30
     FROM x
 )
 SELECT order_date, CAST(round(rev, 2) AS DECIMAL(38,2)) AS daily_revenue,

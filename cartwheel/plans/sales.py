@@ -8,16 +8,28 @@ day or per cube cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_name_padded, months_since, year_month
 from cartwheel.functions.money import MONEY, exact_ratio, line_revenue, round_money
 from cartwheel.operators.joins import attach, broadcast_if_bounded
 
-ALL_CATEGORIES = "ALL CATEGORIES"
-ALL_COUNTRIES = "ALL COUNTRIES"
-ALL_MONTHS = "ALL MONTHS"
+# Dimensions of the cubes: the label of a subtotal over all values, and the column that flags it.
+SALES_DIMENSIONS = {
+    "category": ("ALL CATEGORIES", "category_grouping"),
+    "country": ("ALL COUNTRIES", "country_grouping"),
+    "order_month": ("ALL MONTHS", "month_grouping"),
+}
+OUTCOME_DIMENSIONS = {
+    "order_status": ("ALL STATUSES", "status_grouping"),
+    "customer_segment": ("ALL SEGMENTS", "segment_grouping"),
+    "category": ("ALL CATEGORIES", "category_grouping"),
+}
 
 # Month from which the forecast's time index t counts (t = 0 for January 2021).
 FORECAST_EPOCH = "2021-01-01"
@@ -120,13 +132,14 @@ def _daily_revenue(sales: DataFrame) -> DataFrame:
 def calendar_moving_avg(sales: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     """Daily revenue over every calendar day between the first and last sale, with moving means.
 
-    Days without sales count as zero; the frames are calendar days inside the range.
+    Days without sales count as zero. A day whose lines all lack a revenue has none either, and the
+    means skip it. The frames are calendar days inside the range.
     """
-    daily = _daily_revenue(sales)
+    daily = _daily_revenue(sales).withColumn("_sold", F.lit(True))
     span = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("order_date"))
     cal = days.join(daily, "order_date", "left").withColumn(
-        "revenue", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY))
+        "revenue", F.when(F.col("_sold"), F.col("revenue")).otherwise(F.lit(0).cast(MONEY))
     )
     w = Window.orderBy("order_date")
     return cal.select(
@@ -231,11 +244,11 @@ def sales_forecast(products: DataFrame, sales: DataFrame, horizon: int = 3) -> D
 # ---------------------------------------------------------------- cubes
 
 
-def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """Sales per (customer, category, month), with the customer's country.
+def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame, of_order: Column, of_customer: str) -> DataFrame:
+    """Sales per customer, category and ``of_order``, with the column ``of_customer`` of the customer.
 
-    Orders are counted before the cube expands its rows, since an order has one buyer,
-    country and month: ``category_orders`` counts it once in each of its categories and
+    Orders are counted before the cube expands its rows, since an order has one buyer and
+    one value of ``of_order``: ``category_orders`` counts it once in each of its categories and
     ``orders`` in the first of them only, so sums of the two are the distinct orders of
     cells with a category and of cells over all categories. The sales lines arrive
     partitioned by order, which the first two steps keep.
@@ -243,7 +256,7 @@ def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
     p = broadcast_if_bounded(products.select("product_id", "category"))
     per_order = (
         sales.join(p, "product_id", "inner")
-        .groupBy("order_id", "customer_id", "order_date", "category")
+        .groupBy("order_id", "customer_id", of_order.alias("_of_order"), "category")
         .agg(
             F.sum("quantity").alias("units"),
             F.sum("line_revenue").alias("rev"),
@@ -253,7 +266,7 @@ def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
     place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
     per_customer = (
         per_order.withColumn("_first", (place == 1).cast("long"))
-        .groupBy("customer_id", "category", year_month("order_date").alias("order_month"))
+        .groupBy("customer_id", "category", "_of_order")
         .agg(
             F.count(F.lit(1)).alias("category_orders"),
             F.sum("_first").alias("orders"),
@@ -262,7 +275,12 @@ def _cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) ->
             F.sum("nrev").alias("nrev"),
         )
     )
-    return per_customer.join(customers.select("customer_id", "country"), "customer_id", "inner")
+    return per_customer.join(customers.select("customer_id", of_customer), "customer_id", "inner")
+
+
+def _sales_cube_input(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
+    rows = _cube_input(customers, products, sales, year_month("order_date"), "country")
+    return _with_sentinel(rows.withColumnRenamed("_of_order", "order_month"))
 
 
 def _with_sentinel(cube_in: DataFrame) -> DataFrame:
@@ -278,7 +296,8 @@ def _with_sentinel(cube_in: DataFrame) -> DataFrame:
     return cube_in.unionByName(sentinel)
 
 
-def _grouped_report(grouped, distinct_customers) -> DataFrame:
+def _grouped_report(grouped, distinct_customers, dimensions: dict = SALES_DIMENSIONS) -> DataFrame:
+    flags = {flag: F.grouping(name).cast("int") for name, (_, flag) in dimensions.items()}
     g = grouped.agg(
         F.sum("category_orders").alias("_category_orders"),
         F.sum("orders").alias("_orders"),
@@ -286,36 +305,30 @@ def _grouped_report(grouped, distinct_customers) -> DataFrame:
         F.sum("units").cast("long").alias("total_units_sold"),
         F.sum("rev").alias("_rev"),
         F.sum("nrev").alias("_nrev"),
-        F.grouping("category").cast("int").alias("category_grouping"),
-        F.grouping("country").cast("int").alias("country_grouping"),
-        F.grouping("order_month").cast("int").alias("month_grouping"),
+        *(value.alias(flag) for flag, value in flags.items()),
     )
-    grand_total = (F.col("category_grouping") + F.col("country_grouping") + F.col("month_grouping")) == 3
+    grand_total = reduce(and_, (F.col(flag) == 1 for flag in flags))
     orders = F.when(F.col("category_grouping") == 0, F.col("_category_orders")).otherwise(F.col("_orders"))
     return g.where((F.col("_category_orders") > 0) | grand_total).withColumn(
         "total_orders", F.coalesce(orders, F.lit(0))
     )
 
 
-def _label(df: DataFrame, orders_type: str = "long") -> DataFrame:
+def _label(df: DataFrame, orders_type: str = "long", dimensions: dict = SALES_DIMENSIONS) -> DataFrame:
     return df.select(
-        F.coalesce("category", F.lit(ALL_CATEGORIES)).alias("category"),
-        F.coalesce("country", F.lit(ALL_COUNTRIES)).alias("country"),
-        F.coalesce("order_month", F.lit(ALL_MONTHS)).alias("order_month"),
+        *(F.coalesce(name, F.lit(label)).alias(name) for name, (label, _) in dimensions.items()),
         F.col("total_orders").cast(orders_type),
         F.col("unique_customers").cast(orders_type),
         "total_units_sold",
         round_money("_rev").alias("total_revenue"),
         exact_ratio("_rev", "_nrev", 2).alias("avg_order_value"),
-        "category_grouping",
-        "country_grouping",
-        "month_grouping",
+        *(flag for _, flag in dimensions.values()),
     )
 
 
 def sales_cube(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales by category, country and month with all eight grouping sets and grouping flags."""
-    cube_in = _with_sentinel(_cube_input(customers, products, sales))
+    cube_in = _sales_cube_input(customers, products, sales)
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
         F.count_distinct("customer_id"),
@@ -323,9 +336,20 @@ def sales_cube(customers: DataFrame, products: DataFrame, sales: DataFrame) -> D
     return _label(g)
 
 
+def order_outcome_cube(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders, units and revenue by order status, customer segment and category, with every subtotal.
+
+    ``lines`` are those of orders of every status (:func:`cartwheel.sources.canonical.ordered_lines`).
+    """
+    rows = _cube_input(customers, products, lines, F.col("order_status"), "customer_segment")
+    cube_in = _with_sentinel(rows.withColumnRenamed("_of_order", "order_status"))
+    g = _grouped_report(cube_in.cube(*OUTCOME_DIMENSIONS), F.count_distinct("customer_id"), OUTCOME_DIMENSIONS)
+    return _label(g, dimensions=OUTCOME_DIMENSIONS)
+
+
 def sales_rollup(customers: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales along the hierarchy category > country > month, with its four subtotal levels."""
-    cube_in = _with_sentinel(_cube_input(customers, products, sales))
+    cube_in = _sales_cube_input(customers, products, sales)
     g = _grouped_report(
         cube_in.rollup("category", "country", "order_month"),
         F.count_distinct("customer_id"),
@@ -347,7 +371,7 @@ def sales_cube_approx(customers: DataFrame, products: DataFrame, sales: DataFram
     Sketches are ordinary (mergeable) aggregates, so the cube needs no distinct-count
     rewrite; orders, sums and means stay exact.
     """
-    cube_in = _with_sentinel(_cube_input(customers, products, sales))
+    cube_in = _sales_cube_input(customers, products, sales)
     g = _grouped_report(
         cube_in.cube("category", "country", "order_month"),
         _hll_count("customer_id"),
@@ -442,3 +466,30 @@ def sales_fact_table(customers: DataFrame, products: DataFrame, orders: DataFram
         "customer_segment", "product_id", "category", "subcategory", "quantity", line_revenue().alias("line_revenue"),
         (F.col("quantity").cast("decimal(10,0)") * F.col("cost_price")).cast("decimal(38,2)").alias("line_cost"),
     )
+
+
+def profit_waterfall(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per month and category: sales at list price, what price cuts, discounts and costs take, and the profit left.
+
+    A line that lacks a quantity, price, discount or cost is counted in ``incomplete_lines`` and nowhere
+    else, so the amounts of a row always add up.
+    """
+    p = broadcast_if_bounded(products.select("product_id", "category", F.col("unit_price").alias("list_price"), "cost_price"))
+    lines = sales.where(F.col("order_date").isNotNull()).join(p, "product_id", "inner")
+    quantity, price = F.col("quantity").cast("decimal(10,0)"), F.col("unit_price")
+    amounts = {
+        "list_value": quantity * F.col("list_price"),
+        "price_cuts": quantity * (F.col("list_price") - price),
+        "discounts": quantity * price * F.col("discount_percent") * F.lit(Decimal("0.01")),
+        "revenue": F.col("line_revenue"),
+        "cost": quantity * F.col("cost_price"),
+    }
+    parts = ["quantity", "unit_price", "discount_percent", "list_price", "cost_price"]
+    complete = reduce(and_, (F.col(c).isNotNull() for c in parts))
+    zero = F.lit(0).cast(MONEY)
+    sums = lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "category").agg(
+        *(F.coalesce(F.sum(F.when(complete, value)).cast(MONEY), zero).alias(name) for name, value in amounts.items()),
+        F.count_if(~complete).alias("incomplete_lines"),
+    )
+    profit = (F.col("revenue") - F.col("cost")).cast(MONEY).alias("profit")
+    return sums.select("order_month", "category", *amounts, profit, "incomplete_lines")

@@ -70,11 +70,16 @@ def orders_with_status(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     return orders.where(F.col("order_status") == F.lit(status))
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame, status: str = COMPLETED) -> DataFrame:
-    """Clean lines of the current orders with one status, with buyer, date and net revenue.
+def ordered_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clean lines of current orders, with buyer, date, order status and net revenue.
 
     ``lines`` are clean lines and ``orders`` current orders. The join is a shuffle join
     on ``order_id``; an order has a bounded number of lines, so no key is hot.
     """
-    o = orders_with_status(orders, status).select("order_id", "customer_id", "order_date")
+    o = orders.select("order_id", "customer_id", "order_date", "order_status")
     return lines.join(o, "order_id", "inner").withColumn("line_revenue", line_revenue())
+
+
+def sales_lines(lines: DataFrame, orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """The :func:`ordered_lines` of orders with one status."""
+    return ordered_lines(lines, orders_with_status(orders, status)).drop("order_status")

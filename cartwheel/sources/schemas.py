@@ -109,3 +109,4 @@ TEXT_LIMITS = [
 
 # Order status that counts as a sale; compared exactly, case and spaces included.
 COMPLETED = "Completed"
+RETURNED = "Returned"

@@ -160,6 +160,28 @@ def test_incremental_load_stopped_before_its_mark_is_repeated(spark, monkeypatch
     assert Counter(map(tuple, inc.compact(spark, state, out).collect())) == full
 
 
+def test_small_load_replaces_only_the_parts_of_its_orders(spark):
+    scratch = tempfile.mkdtemp(prefix="cartwheel-incremental-")
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "orders")
+
+    def files():
+        return {os.path.join(at, f) for at, _, names in os.walk(out) for f in names if f.startswith("part-") and "_seen" not in at}
+
+    rows = "select id as order_id, 1L customer_id, date'2024-01-01' order_date, date'2024-01-02' ship_date"
+    first = spark.sql(f"{rows}, 'Pending' order_status, timestamp_ntz'2024-01-03 00:00:00' loaded_at from range(500)")
+    inc.merge_batches(spark, first, state)
+    assert inc.compact(spark, state, out).count() == 500
+    later = spark.sql(f"{rows}, 'Completed' order_status, timestamp_ntz'2024-01-04 00:00:00' loaded_at from range(7, 8)")
+    inc.merge_batches(spark, first.union(later), state)
+    inc.compact(spark, state, out)
+    latest = spark.sql(f"{rows}, 'Returned' order_status, timestamp_ntz'2024-01-05 00:00:00' loaded_at from range(7, 8)")
+    before = files()
+    inc.merge_batches(spark, first.union(later).union(latest), state)
+    found = {r.order_id: r.order_status for r in inc.compact(spark, state, out).collect()}
+    assert len(found) == 500 and {k for k, v in found.items() if v != "Pending"} == {7} and found[7] == "Returned"
+    assert 1 <= len(before - files()) <= len(before) // 8
+
+
 def test_a_second_extract_keeps_signups_and_repeats_no_key(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="cartwheel-customers-"), "customers")
     customers = read_source(spark, data_dir("odd"), "customers").where("customer_id is not null")

@@ -59,7 +59,8 @@ def visible_text(page: str) -> str:
 def letter_counts(texts: list[str]) -> np.ndarray:
     """How often each bucket of three-letter groups occurs in each text (text x bucket)."""
     letters = [t.lower().encode("utf-8").translate(LETTERS) for t in texts]
-    raw = np.frombuffer(b"  ".join([*letters, b"  "]), np.uint8).astype(np.uint32)
+    # A group belongs to the text of its middle letter; spaces keep those of neighbouring texts apart.
+    raw = np.frombuffer(b" " + b"  ".join([*letters, b"  "]), np.uint8).astype(np.uint32)
     sizes = np.array([len(x) + 2 for x in letters], int)
     owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
     middle = raw[1 : len(owner) + 1]

@@ -134,6 +134,16 @@ def test_recommendations_equal_brute_force(spark):
         assert found == {c: best for c, best in offers_by_hand(rows, set(range(1, 11)), 7) if best}
 
 
+def test_recommendations_among_many_products_equal_brute_force(spark):
+    draw = random.Random(6)
+    rows = sorted({(o, o % 9, draw.randrange(900)) for o in range(300) for _ in range(draw.randrange(2, 9))})
+    baskets = spark.createDataFrame(rows, "order_id long, customer_id long, product_id long")
+    found = defaultdict(list)
+    for r in rec.product_recommendations(spark.range(9).withColumnRenamed("id", "customer_id"), baskets, 5).orderBy("customer_id", "position").collect():
+        found[r.customer_id].append((-round(r.score, 12), r.product_id))
+    assert found == dict(offers_by_hand(rows, set(range(9)), 5))
+
+
 def test_standard_labels_are_stable(spark):
     stored = ["Completed", " completed ", "COMPLETED", "Pending", "", None, "\tReturned"]
     orders = spark.createDataFrame([version(i, None, s, "2024-01-01 00:00:00") for i, s in enumerate(stored)], SHOP_ORDERS)

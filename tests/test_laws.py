@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cartwheel import jobs
 from cartwheel.plans import accounts, history, labels, shipping
 from cartwheel.plans import recommendations as rec
-from cartwheel.sources import layout
+from cartwheel.plans import sales as sal
+from cartwheel.sources import canonical, layout
 from cartwheel.sources.schemas import CUSTOMERS, ORDER_ITEMS, SCHEMAS, SHOP_ORDERS
 from cartwheel.sources.shop import Shop
 from tests.conftest import data_dir
@@ -144,6 +145,28 @@ def test_recommendations_among_many_products_equal_brute_force(spark):
     assert found == dict(offers_by_hand(rows, set(range(9)), 5))
 
 
+def test_lines_are_cleaned_and_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(canonical, "TASK_LINES", 10)
+    shop = Shop.from_frames(spark, order_items=lines(spark, {order: "1.00" for order in range(200)}), shop_orders=spark.createDataFrame(
+        [version(o, "2024-01-01", "Completed", "2024-01-02 00:00:00") for o in range(200)], SHOP_ORDERS))
+    assert shop.lines.rdd.getNumPartitions() == shop.lines_by_order.rdd.getNumPartitions() == 20
+    assert shop.sales.count() == 200
+
+
+def test_cubes_expand_cells_and_not_customers(spark):
+    rows = [(c, f"c{c % 2}", p, c % 3) for c in range(12) for p in (1, 2)]
+    sales = spark.createDataFrame(rows, "customer_id long, country string, product_id long, m int").selectExpr(
+        "customer_id * 10 + m as order_id", "customer_id", "product_id", "make_date(2024, m + 1, 1) as order_date", "1 as quantity", "cast(1 as decimal(38,6)) as line_revenue")
+    products = spark.createDataFrame([(1, "a"), (2, "b")], "product_id long, category string")
+    customers = spark.createDataFrame(sorted({r[:2] for r in rows}), "customer_id long, country string")
+    cells = sal._sales_cube_input(customers, products, sales)
+    assert "customer_id" not in cells.columns and cells.count() == 2 * 2 * 3 + 1
+    for cube in (sal.sales_cube, sal.sales_cube_approx):
+        found = {(r.category, r.country, r.order_month): r.unique_customers for r in cube(customers, products, sales).collect()}
+        assert found["ALL CATEGORIES", "ALL COUNTRIES", "ALL MONTHS"] == found["a", "ALL COUNTRIES", "ALL MONTHS"] == 12
+        assert found["ALL CATEGORIES", "c1", "ALL MONTHS"] == 6 and found["ALL CATEGORIES", "ALL COUNTRIES", "2024-02"] == 4
+
+
 def test_standard_labels_are_stable(spark):
     stored = ["Completed", " completed ", "COMPLETED", "Pending", "", None, "\tReturned"]
     orders = spark.createDataFrame([version(i, None, s, "2024-01-01 00:00:00") for i, s in enumerate(stored)], SHOP_ORDERS)

@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.joins import broadcast_if_bounded
+from cartwheel.session import checkpointed
 from cartwheel.sources import canonical, signups
 from cartwheel.sources.readers import read_source
 from cartwheel.sources.schemas import ORDER_ITEMS
 from cartwheel.sources.tables import write_table
 
+#: Conflicting keys of order lines that are shipped to every task, at most: 8 bytes each. Beyond it Spark shuffles the join.
+CONFLICT_BROADCAST_ROWS = 1_000_000
+
 
 def _load_keyed(spark: SparkSession, folder: str, name: str, key: str, out: str) -> DataFrame:
     df = read_source(spark, folder, name).where(F.col(key).isNotNull())
@@ -46,10 +51,15 @@ def load_shop_orders(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return write_table(canonical.current_orders(read_source(spark, folder, "shop_orders")), out)
 
 
+def conflicting_lines(raw: DataFrame) -> DataFrame:
+    """Every row of a conflicting or null key. Such keys are few, so they go to the rows, which are not shuffled."""
+    bad = checkpointed(canonical.conflicting_line_keys(raw))
+    few = broadcast_if_bounded(bad, CONFLICT_BROADCAST_ROWS)
+    return raw.join(few, raw["order_item_id"].eqNullSafe(few["order_item_id"]), "left_semi")
+
+
 def load_order_items(spark: SparkSession, folder: str, out: str, quarantine_out: str) -> DataFrame:
     """Canonical order lines: exact repeats once; every row of a conflicting or null key quarantined."""
     raw = read_source(spark, folder, "order_items")
-    bad = canonical.conflicting_line_keys(raw)
-    quarantined = raw.join(bad, raw["order_item_id"].eqNullSafe(bad["order_item_id"]), "left_semi")
-    write_table(quarantined.select([f.name for f in ORDER_ITEMS.fields]), quarantine_out)
+    write_table(conflicting_lines(raw).select([f.name for f in ORDER_ITEMS.fields]), quarantine_out)
     return write_table(canonical.clean_lines(raw), out)

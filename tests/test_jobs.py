@@ -15,6 +15,7 @@ from cartwheel.plans import nightly
 from cartwheel.plans import sales as sal
 from cartwheel.session import checkpoint_dir
 from cartwheel.sources import incremental as inc
+from cartwheel.sources import loaders
 from cartwheel.sources import signups as sig
 from cartwheel.sources.canonical import current_orders
 from cartwheel.sources.readers import SchemaMismatch, read_declared, read_source
@@ -218,6 +219,20 @@ def test_signups_get_keys_after_the_highest_and_apply_once(spark):
     assert sig.read_customer_table(spark, table).count() == customers.count() + len(distinct)
 
 
+def test_rows_of_conflicting_lines_are_found_without_shuffling_all_lines(spark):
+    raw = read_source(spark, data_dir(SMALL), "order_items")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = loaders.conflicting_lines(raw)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        keys = Counter(r.order_item_id for r in raw.distinct().collect())
+        assert found.count() == sum(1 for r in raw.collect() if r.order_item_id is None or keys[r.order_item_id] > 1) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_orders_by_month_partitions_prune(spark):
     folder = data_dir(SMALL)
     back = jobs.write_orders_by_month(spark, folder)

@@ -135,6 +135,20 @@ class Neighbours:
         return [key], ["last"], [text], [None], [None], [mark], [None], [None], [None]
 
 
+def saved_side_by_side(marked: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Save ``marked`` and read it back, with each row's two fingerprints stored next to each other as bytes.
+
+    An edited text has half of its anchors from the text itself and half from the next one. In one
+    column, compression finds these repeats; in two columns of base64 it can't.
+    """
+    own, edited = F.unbase64("fingerprint"), F.unbase64(F.coalesce("edited_fingerprint", F.lit("")))
+    rest = [c for c in marked.columns if c not in ("fingerprint", "edited_fingerprint")]
+    saved = scratch.save(marked.select(*rest, F.concat(own, edited).alias("marks"), F.length(own).alias("own_bytes")), name)
+    parts = {"fingerprint": "substring(marks, 1, own_bytes)", "edited_fingerprint": "substring(marks, own_bytes + 1)"}
+    # Spark may break the lines of long base64 strings.
+    return saved.select(*rest, *(F.translate(F.base64(F.expr(part)), "\r\n", "").alias(c) for c, part in parts.items()))
+
+
 def fingerprint_neighbours(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text, its edited text, and compare both with the next document.
 
@@ -150,7 +164,7 @@ def fingerprint_neighbours(docs: DataFrame, scratch: Scratch, id_col: str = "doc
     made = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     rows = docs.select(F.col(id_col), F.col(text_col))
     rows = rows.repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
-    seen = scratch.save(map_batches(rows, Neighbours, f"`{id_col}` {kind}, place string, text string, {made}"), "seen")
+    seen = saved_side_by_side(map_batches(rows, Neighbours, f"`{id_col}` {kind}, place string, text string, {made}"), scratch, "seen")
 
     # Two rows per partition remain. Number them without their texts, then join each last
     # document with the first of the next partition.

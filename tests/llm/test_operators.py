@@ -127,6 +127,17 @@ def test_fingerprints_follow_edits(spark):
     assert all(0.3 < found[i].near_edited < 0.7 and found[i].near_next < 0.2 for i in range(len(ODD), len(texts) - 1))
 
 
+def test_fingerprints_of_edited_texts_take_little_room(spark):
+    texts = [prose(i) for i in range(300)]
+    with Scratch(spark) as scratch:
+        found = by_id(fingerprint_neighbours(documents(spark, texts).repartition(2), scratch))
+        folder = scratch.root.removeprefix("file:") + "/seen"
+        stored = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(".parquet"))
+    marks = [(found[i].fingerprint, found[i].edited_fingerprint) for i in range(len(texts))]
+    assert marks == [(fingerprint(t), fingerprint(with_half_of(t, texts[(i + 1) % len(texts)]))) for i, t in enumerate(texts)]
+    assert stored < 0.8 * sum(len(a) + len(b) for a, b in marks) * 3 / 4  # base64 holds 3 bytes in 4 letters
+
+
 def test_fingerprints_of_long_texts_show_shared_passages_and_small_edits():
     def unlike(seed, n):  # made-up words, so that texts share nothing by chance
         draw = random.Random(seed)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import jobs
 from cartwheel.plans import accounts, history, labels, shipping
+from cartwheel.plans import products as prod
 from cartwheel.plans import recommendations as rec
 from cartwheel.plans import sales as sal
 from cartwheel.sources import canonical, layout
@@ -153,6 +154,14 @@ def test_lines_are_cleaned_and_joined_in_tasks_of_bounded_size(spark, monkeypatc
     assert shop.sales.count() == 200
 
 
+def test_products_of_an_order_are_paired_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(canonical, "TASK_LINES", 10)
+    baskets = spark.range(200).selectExpr("id div 4 as order_id", "id % 4 as product_id")
+    pairs = prod.bought_together(baskets, 200)
+    assert pairs.rdd.getNumPartitions() == 20
+    assert pairs.count() == pairs.distinct().count() == 50 * 6
+
+
 def test_cubes_expand_cells_and_not_customers(spark):
     rows = [(c, f"c{c % 2}", p, c % 3) for c in range(12) for p in (1, 2)]
     sales = spark.createDataFrame(rows, "customer_id long, country string, product_id long, m int").selectExpr(
